@@ -108,32 +108,28 @@ def field_failure_rates(static: DataFrame, monthly: DataFrame, orig: Layout, per
 def raw_field_profile(scanned: DataFrame, layout: Layout, rsd: float = 0.01) -> DataFrame:
     """Blanks, approximate distinct values and extremes of every raw field.
 
-    One aggregation computes all fields at once; the result is one row per
-    field after unfolding.
+    Each line is unfolded into one (field, text) row per field and grouped by
+    field; every aggregate combines map-side, so a task sends at most one
+    partial result per field.
     """
     names = layout.input_names
-    aggs = []
-    for n in names:
-        nb = F.when(F.col(n) != "", F.col(n))
-        aggs += [
-            F.count_if(F.col(n) == "").alias(f"b_{n}"),
-            F.approx_count_distinct(nb, rsd).alias(f"d_{n}"),
-            F.min(nb).alias(f"lo_{n}"),
-            F.max(nb).alias(f"hi_{n}"),
-        ]
-    one = scanned.agg(F.count("*").alias("n_rows"), *aggs)
-    items = F.array(
-        *[
-            F.struct(
-                F.lit(n).alias("field"),
-                F.col(f"b_{n}").cast("bigint").alias("n_blank"),
-                F.col(f"d_{n}").cast("bigint").alias("approx_distinct"),
-                F.col(f"lo_{n}").alias("min_text"),
-                F.col(f"hi_{n}").alias("max_text"),
-            )
-            for n in names
-        ]
+    cells = scanned.select(
+        F.explode(F.array(*[F.struct(F.lit(n).alias("field"), F.col(n).alias("text")) for n in names])).alias("c")
+    ).select("c.field", "c.text")
+    non_blank = F.when(F.col("text") != "", F.col("text"))
+    agg = cells.groupBy("field").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.col("text") == "").alias("n_blank"),
+        F.approx_count_distinct(non_blank, rsd).alias("approx_distinct"),
+        F.min(non_blank).alias("min_text"),
+        F.max(non_blank).alias("max_text"),
     )
-    return one.select(F.lit(layout.name).alias("layout"), F.col("n_rows").cast("bigint").alias("n_rows"), F.inline(items)).select(
-        "layout", "field", "n_rows", "n_blank", "approx_distinct", "min_text", "max_text"
+    return agg.select(
+        F.lit(layout.name).alias("layout"),
+        "field",
+        F.col("n_rows").cast("bigint").alias("n_rows"),
+        F.col("n_blank").cast("bigint").alias("n_blank"),
+        F.col("approx_distinct").cast("bigint").alias("approx_distinct"),
+        "min_text",
+        "max_text",
     )

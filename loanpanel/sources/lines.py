@@ -26,17 +26,22 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def clean_field(raw: Column) -> Column:
-    """Trim outer spaces, then drop one pair of enclosing double quotes."""
+def clean_field(raw: Column, quoted_line: Column) -> Column:
+    """Trim outer spaces, then drop one pair of enclosing double quotes.
+
+    Only a line that holds a double quote can have a quoted field, so other
+    lines skip the pattern.
+    """
     t = F.trim(raw)
-    quoted = (F.length(t) >= 2) & t.startswith('"') & t.endswith('"')
-    return F.when(quoted, t.substr(F.lit(2), F.length(t) - 2)).otherwise(t)
+    return F.when(quoted_line, F.regexp_replace(t, r'^"(.*)"$', "$1")).otherwise(t)
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """Lines with their raw field array and field count."""
-    return lines.withColumn("_parts", split_fields(F.col("line"))).withColumn(
-        "n_fields", F.size("_parts").cast("int")
+    return (
+        lines.withColumn("_parts", split_fields(F.col("line")))
+        .withColumn("n_fields", F.size("_parts").cast("int"))
+        .withColumn("_quoted", F.instr("line", '"') > 0)
     )
 
 
@@ -61,7 +66,10 @@ def scan(lines: DataFrame, layout: Layout) -> DataFrame:
     return accepted.select(
         "path",
         "line_no",
-        *[clean_field(F.try_element_at("_parts", F.lit(i + 1))).alias(n) for i, n in enumerate(names)],
+        *[
+            clean_field(F.try_element_at("_parts", F.lit(i + 1)), F.col("_quoted")).alias(n)
+            for i, n in enumerate(names)
+        ],
     )
 
 
