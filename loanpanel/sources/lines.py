@@ -58,10 +58,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def scan(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Accepted lines of one layout: path, line_no and the named text fields."""
+def scan(lines: DataFrame, layout: Layout, spread_small: bool = True) -> DataFrame:
+    """Accepted lines of one layout: path, line_no and the named text fields.
+
+    ``spread_small`` spreads a batch input with fewer splits than cores; a
+    streaming input is taken as it comes.
+    """
     names = layout.input_names
-    parts = with_fields(spread(lines.select("path", "line_no", "line")))
+    src = lines.select("path", "line_no", "line")
+    parts = with_fields(spread(src) if spread_small else src)
     accepted = parts.filter(F.col("n_fields") == len(names))
     return accepted.select(
         "path",
