@@ -140,5 +140,8 @@ def loan_months(monthly: DataFrame, keys: list[str] | None = None) -> DataFrame:
         F.max(((F.col("dq") >= 3) | (F.col("reo") == "Y")).cast("int")).alias("any_serious"),
         F.max(((F.col("dq") == 0) & (F.col("reo") == "N")).cast("int")).alias("any_current"),
         F.max(is_modification().cast("int")).alias("any_mod"),
+        F.max(
+            (((F.col("dq") >= 3) | (F.col("reo") == "Y")) & (F.col("dqDis") != "Y")).cast("int")
+        ).alias("any_serious_not_disaster"),
         F.count_if(F.col("dq") >= 3).alias("n_dq3"),
     )

@@ -19,6 +19,7 @@ from loanpanel.functions.loan import EXIT_ZB_CODES, FAILED_MONTH, age_from_first
 from loanpanel.functions.loan import zip3 as zip3_of
 from loanpanel.operators import feed_checks as C
 from loanpanel.operators import history as H
+from loanpanel.operators import model as M
 from loanpanel.operators import portfolio as P
 from loanpanel.operators import quality as Q
 from loanpanel.operators import validate as V
@@ -400,3 +401,8 @@ def servicer_portfolio(spark: SparkSession, root: str) -> DataFrame:
 
 def bucket_sample(spark: SparkSession, root: str, buckets: tuple[int, ...] = SAMPLE_BUCKETS) -> DataFrame:
     return P.bucket_sample(_book(spark, root), list(buckets))
+
+
+def default_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Early-default scores of the 2018-2019 vintages from a model fitted on 2014-2017."""
+    return M.default_risk_model(_book(spark, root))
