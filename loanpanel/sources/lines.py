@@ -17,11 +17,16 @@ from loanpanel.rules import Layout
 
 # A pipe followed by an even number of double quotes lies outside quotes.
 _PIPE_OUTSIDE_QUOTES = r'\|(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands in for the last quote of a line with an odd number of quotes: that
+# quote has no partner, so pipes after it are outside every pair.
+_UNPAIRED = "\u0000"
 
 
 def split_fields(line: Column) -> Column:
     """Array of raw fields; lines without quotes take the plain split."""
-    return F.when(F.instr(line, '"') > 0, F.split(line, _PIPE_OUTSIDE_QUOTES, -1)).otherwise(
+    n_quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    paired = F.when(n_quotes % 2 == 1, F.regexp_replace(line, r'"([^"]*)$', _UNPAIRED + "$1")).otherwise(line)
+    return F.when(F.instr(line, '"') > 0, F.split(paired, _PIPE_OUTSIDE_QUOTES, -1)).otherwise(
         F.split(line, r"\|", -1)
     )
 
@@ -33,7 +38,8 @@ def clean_field(raw: Column, quoted_line: Column) -> Column:
     lines skip the pattern.
     """
     t = F.trim(raw)
-    return F.when(quoted_line, F.regexp_replace(t, r'^"(.*)"$', "$1")).otherwise(t)
+    restored = F.regexp_replace(t, _UNPAIRED, '"')
+    return F.when(quoted_line, F.regexp_replace(restored, r'^"(.*)"$', "$1")).otherwise(t)
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
