@@ -98,13 +98,15 @@ def history_gaps(monthly: DataFrame) -> DataFrame:
 def rows_after_payoff(monthly: DataFrame) -> DataFrame:
     """Monthly rows reported after the loan's first zero-balance month.
 
+    The first zero-balance month is the smallest validated month (a failed
+    month counts as 1970-01-01) of a row whose zero-balance code is set.
+
     The per-loan payoff month is small (one row per paid-off loan); joining it
     back to the rows is a shuffle join that adaptive execution splits when
     one loan holds a large share of the rows.
     """
-    valid = F.col("month") != F.lit(FAILED_MONTH)
     paid = (
-        monthly.filter(valid & ~F.col("zb").isin("00", "X"))
+        monthly.filter(~F.col("zb").isin("00", "X"))
         .groupBy(*LOAN_KEYS)
         .agg(F.min("month").alias("zb_month"))
     )
