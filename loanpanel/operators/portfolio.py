@@ -51,17 +51,26 @@ def state_months(book: Book) -> DataFrame:
 def delinquency_transition_matrix(book: Book) -> DataFrame:
     """Month-to-month moves between delinquency states (roll rates).
 
-    A report is paired with the same loan's report of the next calendar
-    month by an equi-join on (loan, month), so no loan is gathered whole.
+    Each report is paired with the same loan's next report by ``lead`` over
+    the (pair, loan, month) grain, where a loan has at most one row per
+    calendar month, so the lines are scanned once and no window holds more
+    than a loan's months.  A move counts only when the next report is for the
+    next calendar month; loan rows are weighted by origination multiplicity
+    after the moves are counted per loan.
     """
-    s = state_months(book)
-    nxt = s.select(
-        *MONTHLY_LOAN, F.add_months("month", -1).alias("month"), F.col("state").alias("to_state")
-    )
+    s = book.months.select(*MONTHLY_LOAN, "month", _report_state().alias("state"))
+    w = Window.partitionBy(*MONTHLY_LOAN).orderBy("month")
+    pairs = s.select(
+        *MONTHLY_LOAN,
+        F.col("state").alias("from_state"),
+        F.lead("state").over(w).alias("to_state"),
+        (F.lead("month").over(w) == F.add_months("month", 1)).alias("_next"),
+    ).filter(F.col("_next"))
+    per_loan = pairs.groupBy(*MONTHLY_LOAN, "from_state", "to_state").agg(F.count("*").alias("_k"))
     moves = (
-        s.join(nxt, [*MONTHLY_LOAN, "month"], "inner")
-        .groupBy(F.col("state").alias("from_state"), "to_state")
-        .agg(F.sum("mult").cast("bigint").alias("n"))
+        per_loan.join(book.multiplicity(), LOAN, "inner")
+        .groupBy("from_state", "to_state")
+        .agg(F.sum(F.col("_k") * F.col("mult")).cast("bigint").alias("n"))
     )
     out_of = Window.partitionBy("from_state")
     return moves.withColumn("share", F.col("n") / F.sum("n").over(out_of))
