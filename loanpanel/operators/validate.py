@@ -233,19 +233,45 @@ def _derived(layout: Layout, as_of: dt.date) -> tuple[dict[str, Column], dict[st
 # Per-field reports: one row per line and field.
 
 
+def _staged(scanned: DataFrame, rules: list[FieldRule], as_of: dt.date) -> tuple[DataFrame, dict[str, Check]]:
+    """Parse every field once in its own projection; checks then read the parsed columns."""
+    staged = scanned.select(
+        "path",
+        "line_no",
+        *[F.col(r.name) for r in rules],
+        *[parse_kind(r.kind, F.col(r.name)).alias(f"_p_{r.name}") for r in rules if r.kind in _PARSED],
+        *[in_levels(r.name, r.levels).alias(f"_l_{r.name}") for r in rules if r.kind == "code"],
+    )
+    checks = {}
+    for r in rules:
+        text = F.col(r.name)
+        blank = text == ""
+        if r.kind in _PARSED:
+            parsed = F.col(f"_p_{r.name}")
+            in_range = range_test(r, parsed, as_of)
+            ok = parsed.isNotNull() & F.coalesce(in_range, F.lit(False))
+        elif r.kind == "code":
+            parsed, in_range = text, F.col(f"_l_{r.name}")
+            ok = in_range
+        else:
+            parsed, in_range, ok = text, F.lit(True), F.lit(True)
+        if r.dflt is not None and r.kind != "text":
+            ok = blank | ok
+        checks[r.name] = Check(r, text, blank, parsed, in_range, ok, parsed)
+    return staged, checks
+
+
 def _unfold(scanned: DataFrame, layout: Layout, rules: list[FieldRule], as_of: dt.date, make, keep) -> DataFrame:
     """Build one struct per field with ``make`` and unfold them into rows.
 
     ``keep(check)`` decides, per field, whether a line yields a row.
     """
-    items = []
-    for r in rules:
-        c = check_field(r, as_of)
-        items.append(F.when(keep(c), F.struct(F.lit(r.name).alias("field"), *make(c))))
-    if not items:
+    if not rules:
         raise ValueError(f"layout {layout.name} has no field of the requested kinds")
+    staged, checks = _staged(scanned, rules, as_of)
+    items = [F.when(keep(checks[r.name]), F.struct(F.lit(r.name).alias("field"), *make(checks[r.name]))) for r in rules]
     return (
-        scanned.select(F.lit(layout.name).alias("layout"), "path", "line_no", F.explode(F.array(*items)).alias("_c"))
+        staged.select(F.lit(layout.name).alias("layout"), "path", "line_no", F.explode(F.array(*items)).alias("_c"))
         .filter(F.col("_c").isNotNull())
         .select("layout", "path", "line_no", "_c.*")
     )
