@@ -12,7 +12,7 @@ from importlib import resources
 _PACKAGES = ("loanpanel.sources", "loanpanel.operators", "loanpanel.plans")
 
 
-def oracle_queries() -> dict[str, str]:
+def duckdb_statements() -> dict[str, str]:
     """Job name to DuckDB statement, for every statement file of the library."""
     out: dict[str, str] = {}
     for pkg in _PACKAGES:

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from loanpanel.plans import jobs
-from loanpanel.sql import oracle_queries
+from loanpanel.sql import duckdb_statements
 
 TABLES = ["orig_lines", "perf_lines", "landing_files", "field_rules", "field_levels"]
 JOBS = {
@@ -32,7 +32,7 @@ def test_job_matches_statement(spark, data_dir, name):
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root / (t + '.parquet')}')")
-    sql = oracle_queries()[name]
+    sql = duckdb_statements()[name]
     want = sorted(tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall())
     got = sorted(tuple(_norm(v) for v in r) for r in JOBS[name](spark, str(root)).collect())
     assert got == want

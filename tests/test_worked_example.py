@@ -128,7 +128,7 @@ def test_quality(table):
     assert three.allFail == ["fpDt", "zip"]
 
 
-def test_schema_contract(feed):
+def test_schema_layout(feed):
     t = loan_table(feed.static, feed.monthly, feed.orig, feed.perf)
     assert len(t.columns) == 56
     leaves = sum(len(f.dataType.elementType.fields) if f.dataType.typeName() == "array" and f.dataType.elementType.typeName() == "struct" else 1 for f in t.schema.fields)
