@@ -3,7 +3,8 @@
 Every job takes a Spark session and the folder holding the feed's tables
 (``orig_lines``, ``perf_lines``, ``landing_files``, ``field_rules`` and
 ``field_levels``, each ``<name>.parquet``) and returns a lazy DataFrame; the
-caller decides whether to write, show or collect it.  Jobs that must store
+caller decides whether to write, show or collect it.  Each job applies
+``loanpanel.session.JOB_SETTINGS`` to its session.  Jobs that must store
 something (the quarantine of malformed lines, the described loan table)
 write it under the shared checkpoint folder and return the stored result.
 """
@@ -27,6 +28,7 @@ from loanpanel.plans.book import Book
 from loanpanel.plans.feed import Feed
 from loanpanel.plans.loan_table import JOIN_KEYS
 from loanpanel.plans.sinks import data_dictionary as describe, read_table, scratch_path, write_table
+from loanpanel.session import tune
 from loanpanel.sources import landing, lines
 
 # Default parameters of the parameterised jobs.
@@ -37,6 +39,8 @@ TOP_K = 10
 
 
 def feed(spark: SparkSession, root: str) -> Feed:
+    """The feed under ``root``; the session gets the job settings first."""
+    tune(spark)
     return Feed.from_dir(spark, root)
 
 
