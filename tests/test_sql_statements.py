@@ -15,6 +15,7 @@ JOBS = {
     "unpaired_quarters": jobs.unpaired_quarters,
     "file_completeness": jobs.file_completeness,
     "standard_flag": jobs.standard_flag_paths,
+    "malformed_lines": jobs.malformed_lines,
 }
 
 
