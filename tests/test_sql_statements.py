@@ -16,6 +16,7 @@ JOBS = {
     "file_completeness": jobs.file_completeness,
     "standard_flag": jobs.standard_flag_paths,
     "malformed_lines": jobs.malformed_lines,
+    "new_files_since": jobs.new_files_since,
 }
 
 
@@ -23,7 +24,7 @@ def _norm(v):
     if isinstance(v, float):
         return round(v, 9) if not math.isnan(v) else "nan"
     if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None) if v.tzinfo else v
     return v
 
 
