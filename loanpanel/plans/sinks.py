@@ -5,12 +5,15 @@ metadata (``comment``), which Spark stores in the Parquet footer, so a
 reader of the table gets them back, nested fields included.
 
 Intermediate results that must survive the loss of an executor are written
-to the cluster's shared checkpoint folder, named by ``spark.checkpoint.dir``;
-nothing is written to a machine-local folder.
+to the cluster's shared checkpoint folder, named by ``spark.checkpoint.dir``.
+Only a session that runs in a single process may leave it unset; it then gets
+a new folder of its own.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +23,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job outputs; it must be configured."""
+    """The shared folder for checkpoints and job outputs; a cluster must configure it."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     conf = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    if not conf and re.fullmatch(r"local(\[.*\])?", sc.master):
+        conf = tempfile.mkdtemp(prefix="run-")
     if not conf:
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that every executor can reach")
     sc.setCheckpointDir(conf)
@@ -43,6 +48,13 @@ def lineage_cut(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to the shared folder and read back, so that later steps read columns, not lineage."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(
     df: DataFrame,
     path: str,
