@@ -139,7 +139,7 @@ def parse_records(data: bytes) -> Iterator[dict]:
             "id": name,
             "refers_to": head.get(b"warc-refers-to"),
             "origin": head.get(b"warc-segment-origin-id", name),
-            "number": int(head.get(b"warc-segment-number", 1)),
+            "number": int(head.get(b"warc-segment-number", 0)),  # 0: not segmented
             "total": int(x) if (x := head.get(b"warc-segment-total-length")) else None,
             "block": data[end + 4 : at],
         }
@@ -174,7 +174,8 @@ def reassemble(records: DataFrame) -> DataFrame:
     )
     whole = parts.withColumn("block", _in_order(F.col("parts")))
     length = F.octet_length("block")
-    complete = F.col("type").isNotNull() & (F.size(F.array_distinct("parts.number")) == F.col("last")) & F.when(F.col("last") > 1, F.col("total").eqNullSafe(length)).otherwise(True)
+    all_there = (F.size(F.array_distinct("parts.number")) == F.col("last")) & F.col("total").eqNullSafe(length)
+    complete = F.col("type").isNotNull() & ((F.col("last") == 0) | all_there)
     return whole.select(F.col("origin").alias("id"), "type", "refers_to", "block", complete.alias("complete"))
 
 
