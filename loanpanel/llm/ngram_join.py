@@ -92,20 +92,26 @@ def _possible(measured: DataFrame, percent: int) -> DataFrame:
     return sets.join(alone, "key", "left").where(100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("n")).select("key", "doc_id")
 
 
-def _ordered(sets: DataFrame) -> DataFrame:
+def _ordered(sets: DataFrame, percent: int) -> DataFrame:
     """Each set's n-grams that other sets have too, with their place in the set and their fragment of the global order.
 
+    Sets that have too few of them for any partner are left out.
+
     The order is by frequency class, then by hash. N-grams of one set alone
     come before all others; they join nothing, so they only move places.
     """
     grams = sets.select("key", "n", F.explode("grams").alias("gram"))
-    frequency = grams.groupBy("gram").agg(F.count("*").alias("sets")).where("sets > 1")
+    # A set holds an n-gram once, so even the commonest n-gram has no more rows than there are sets.
+    shared = grams.withColumn("sets", F.count("*").over(Window.partitionBy("gram"))).where("sets > 1")
     kind = F.floor(F.log2("sets")).cast("int")
-    shared = grams.join(frequency, "gram").select("key", "n", "gram", kind.alias("kind"))
     of_set = Window.partitionBy("key")
-    place = F.col("n") - F.count("*").over(of_set) + F.row_number().over(of_set.orderBy("kind", "gram")) - 1
+    numbered = shared.select("key", "n", "gram", kind.alias("kind")).withColumns(
+        {"shared": F.count("*").over(of_set), "number": F.row_number().over(of_set.orderBy("kind", "gram"))}
+    )
+    place = F.col("n") - F.col("shared") + F.col("number") - 1
     cut = F.floor((F.col("gram") / F.lit(2.0**63) + 1) / 2 * CUTS).cast("int")
-    return shared.select("key", "n", "gram", place.alias("place"), (F.col("kind") * CUTS + F.least(cut, F.lit(CUTS - 1))).alias("fragment"))
+    fragment = F.col("kind") * CUTS + F.least(cut, F.lit(CUTS - 1))
+    return numbered.where(100 * F.col("shared") >= percent * F.col("n")).select("key", "n", "gram", place.alias("place"), fragment.alias("fragment"))
 
 
 def _similar(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
@@ -139,7 +145,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str
     possible = stored(_possible(measured, percent), "possible-sets")
     texts = docs.join(possible.select("doc_id").distinct(), "doc_id", "left_semi")
     full = texts.select(ngram_sets(F.col("text"), width, False).alias("s")).select("s.*").where("n > 0").dropDuplicates(["key"])
-    ordered = stored(_ordered(stored(full, "full-sets")), "ordered-ngrams")
+    ordered = stored(_ordered(stored(full, "full-sets"), percent), "ordered-ngrams")
     segments = stored(ordered.groupBy("key", "n", "fragment").agg(F.collect_list("gram").alias("grams")), "segments")
 
     # A similar pair shares one of its first n-grams; what comes later cannot be the first.
