@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shapes of parseable text: integers, plain decimals and yyyyMM months.
-INT_PATTERN = r"^-?[0-9]+$"
-FLOAT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-MONTH_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])$"
+# Shapes of parseable text: integers, plain decimals and yyyyMM months. They end
+# with \z, as $ would also match before a final line separator.
+INT_PATTERN = r"^-?[0-9]+\z"
+FLOAT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+MONTH_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])\z"
 
 
 def parse_int(text: Column) -> Column:
@@ -22,11 +23,8 @@ def parse_int(text: Column) -> Column:
 
 
 def parse_float(text: Column) -> Column:
-    """Decimal text rounded once to a 32-bit float, or null.
-
-    The shape test guarantees the cast succeeds, so the plain cast is used.
-    """
-    return F.when(text.rlike(FLOAT_PATTERN), text.cast("float"))
+    """Decimal text rounded once to a 32-bit float, or null."""
+    return F.when(text.rlike(FLOAT_PATTERN), text.try_cast("float"))
 
 
 def parse_month(text: Column) -> Column:
@@ -45,8 +43,3 @@ def parse_kind(kind: str, text: Column) -> Column:
     if kind == "month":
         return parse_month(text)
     return text
-
-
-def parses(kind: str, text: Column) -> Column:
-    """True when the text has the shape of its kind (codes and text always do)."""
-    return parse_kind(kind, text).isNotNull()

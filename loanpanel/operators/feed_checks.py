@@ -116,7 +116,7 @@ def rows_after_payoff(monthly: DataFrame) -> DataFrame:
     )
 
 
-def harp_refinance_chains(spark: SparkSession, static: DataFrame, max_depth: int = 10_000) -> DataFrame:
+def harp_refinance_chains(spark: SparkSession, static: DataFrame) -> DataFrame:
     """Follow relief-refinance links from each refinanced loan to its chain's first loan.
 
     Links are followed one step per round with an equi-join of the open
@@ -138,7 +138,7 @@ def harp_refinance_chains(spark: SparkSession, static: DataFrame, max_depth: int
         F.array("lnId").alias("seen"),
     )
     done_parts = []
-    for _ in range(max_depth):
+    while True:
         step = open_.join(links.select(F.col("lnId").alias("cur"), "target"), "cur", "left")
         cycle = F.array_contains("seen", F.col("cur"))
         # A chain ends at an id without a link, or when its current id was seen.
@@ -163,8 +163,6 @@ def harp_refinance_chains(spark: SparkSession, static: DataFrame, max_depth: int
         open_ = lineage_cut(spark, nxt)
         if open_.isEmpty():
             break
-    else:
-        raise RuntimeError(f"refinance chains longer than {max_depth} links")
     out = done_parts[0]
     for p in done_parts[1:]:
         out = out.unionByName(p)

@@ -1,4 +1,4 @@
-"""The book: the loan table of every loadable delivery folder, and its grains.
+"""The book: the loan table of every regular delivery folder, and its grains.
 
 Book-level analytics are defined on the nested loan table (one row per
 origination row of a file pair, holding the loan's monthly history).  They
@@ -29,24 +29,27 @@ from loanpanel.operators import history as H
 from loanpanel.plans.feed import Feed
 from loanpanel.plans.loan_table import loan_table
 
+# Folders of standard and non-standard deliveries; late files lie elsewhere and have no partners.
+REGULAR_FOLDERS = r"/(std|excl)/\z"
+
 PAIR = ["folder", "quarter"]
 LOAN = ["folder", "quarter", "lnId"]
 MONTHLY_LOAN = ["folder", "quarter", "fileMonthly", "lnId"]
 
 
 class Book:
-    """Loan-table views over the chosen (by default every loadable) folder."""
+    """Loan-table views over the chosen folders, by default all regular deliveries.
+
+    A chosen folder that lacks a file stops the load; it is never left out.
+    """
 
     def __init__(self, feed: Feed, folders: list[str] | None = None):
         self.feed = feed
-        if folders is None:
-            folders = feed.loadable_folders()
-        else:
-            feed.check_loadable(folders)
-        self.folders = folders
+        self.chosen = F.col("folder").rlike(REGULAR_FOLDERS) if folders is None else F.col("folder").isin(*folders)
+        feed.check_paired(self.chosen)
 
     def _in_folders(self, df: DataFrame) -> DataFrame:
-        return df.filter(F.col("folder").isin(*self.folders))
+        return df.filter(self.chosen)
 
     @cached_property
     def static(self) -> DataFrame:
@@ -98,13 +101,3 @@ class Book:
     def row_months(self, *static_cols: str) -> DataFrame:
         """Valid months of loan rows, weighted by origination multiplicity."""
         return self.months.join(self.multiplicity(*static_cols), LOAN, "inner")
-
-
-def with_static_extras(df: DataFrame) -> DataFrame:
-    """Add ``standard`` and ``bucket`` of origination rows."""
-    return df.withColumn("standard", standard_flag(F.col("fileStatic"))).withColumn(
-        "bucket", loan_bucket(F.col("lnId"))
-    )
-
-
-__all__ = ["Book", "FAILED_MONTH", "PAIR", "LOAN", "MONTHLY_LOAN", "with_static_extras"]

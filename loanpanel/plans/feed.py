@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanpanel.functions.paths import folder_of, name_of, quarter_of
@@ -26,9 +26,9 @@ LISTING_TABLE = "landing_files"
 RULES_TABLE = "field_rules"
 LEVELS_TABLE = "field_levels"
 
-# Upper bound on the number of delivery folders brought to the driver to
-# choose the folders a load may read.
-MAX_FOLDERS = 1_000_000
+# Month ceilings refer to this month unless a job names another: the one in
+# which the deliveries that the library was made for are complete.
+AS_OF = dt.date(2022, 1, 1)
 
 
 def first_of_month(d: dt.date) -> dt.date:
@@ -44,7 +44,7 @@ class Feed:
         listing: DataFrame,
         rules: DataFrame,
         levels: DataFrame,
-        as_of: dt.date | None = None,
+        as_of: dt.date = AS_OF,
     ):
         self.spark = spark
         self.orig_lines = orig_lines
@@ -52,25 +52,10 @@ class Feed:
         self.listing = listing
         self.rules = rules
         self.levels = levels
-        self._as_of = first_of_month(as_of) if as_of else None
-
-    @cached_property
-    def as_of(self) -> dt.date:
-        """Date that month ceilings refer to.
-
-        Unless given, it is the first day of the month in which the
-        delivery's first file arrived: the feed is validated as of its own
-        delivery, not as of the day the job happens to run.
-        """
-        if self._as_of is not None:
-            return self._as_of
-        first = self.listing.agg(F.min("arrived").alias("a")).collect()[0]["a"]
-        if first is None:
-            return first_of_month(dt.datetime.now(dt.timezone.utc).date())
-        return first_of_month(first.date() if isinstance(first, dt.datetime) else first)
+        self.as_of = first_of_month(as_of)
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, root: str, as_of: dt.date | None = None) -> "Feed":
+    def from_dir(cls, spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> "Feed":
         """A feed whose tables are Parquet files ``<root>/<table>.parquet``."""
         base = root.rstrip("/")
 
@@ -125,19 +110,12 @@ class Feed:
     def manifest(self) -> DataFrame:
         return landing.file_manifest(self.listing)
 
-    def loadable_folders(self) -> list[str]:
-        """Folders whose every quarter has both files, in name order."""
-        m = self.manifest
-        bad = landing.unpaired_quarters(m).select("folder").distinct()
-        good = m.select("folder").distinct().join(bad, "folder", "left_anti")
-        n = good.count()
-        if n > MAX_FOLDERS:
-            raise ValueError(f"{n} delivery folders exceed the limit of {MAX_FOLDERS}")
-        return sorted(r["folder"] for r in good.collect())
-
-    def check_loadable(self, folders: list[str]) -> None:
-        """Raise before anything is written when a chosen folder has an unpaired quarter."""
-        bad = landing.unpaired_quarters(self.manifest).filter(F.col("folder").isin(*folders)).take(1)
+    def check_paired(self, chosen: Column) -> None:
+        """Raise before anything is loaded when a chosen folder lacks a file of a quarter.
+
+        ``chosen`` is a condition on the column ``folder``.
+        """
+        bad = landing.unpaired_quarters(self.manifest).filter(chosen).take(1)
         if bad:
             r = bad[0]
             raise ValueError(f"quarter {r['quarter']} of {r['folder']} lacks its {r['missing']} file")

@@ -21,11 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Upper bounds on the metadata tables that are brought to the driver to build
-# expressions.  Real rule sets are far below them.
-MAX_RULE_ROWS = 10_000
-MAX_LEVEL_ROWS = 200_000
-
 SPARK_TYPES = {
     "int": T.IntegerType(),
     "float": T.FloatType(),
@@ -82,13 +77,6 @@ class Layout:
         raise KeyError(f"layout {self.name} has no field {name}")
 
 
-def _bounded_collect(df: DataFrame, limit: int, what: str) -> list:
-    n = df.count()
-    if n > limit:
-        raise ValueError(f"{what} has {n} rows, more than the {limit} allowed for a rule table")
-    return df.collect()
-
-
 def read_layouts(rules: DataFrame, levels: DataFrame) -> dict[str, Layout]:
     """Build the layouts from a rules table and a code-level table.
 
@@ -96,15 +84,8 @@ def read_layouts(rules: DataFrame, levels: DataFrame) -> dict[str, Layout]:
     derived, descr; rows equal in (layout, pos) are copies and are kept once.
     ``levels`` has columns layout, field, code.
     """
-    rule_rows = _bounded_collect(
-        rules.select("layout", "pos", "field", "kind", "lo", "hi", "dflt", "missing", "derived", "descr")
-        .dropDuplicates(["layout", "pos"]),
-        MAX_RULE_ROWS,
-        "rules table",
-    )
-    level_rows = _bounded_collect(
-        levels.select("layout", "field", "code").distinct(), MAX_LEVEL_ROWS, "levels table"
-    )
+    rule_rows = rules.select("layout", "pos", "field", "kind", "lo", "hi", "dflt", "missing", "derived", "descr").dropDuplicates(["layout", "pos"]).collect()
+    level_rows = levels.select("layout", "field", "code").distinct().collect()
     codes: dict[tuple[str, str], set[str]] = {}
     for r in level_rows:
         codes.setdefault((r["layout"], r["field"]), set()).add(r["code"])

@@ -15,73 +15,48 @@ from pyspark.sql import functions as F
 
 from loanpanel.rules import Layout
 
-# A pipe followed by an even number of double quotes lies outside quotes.
-_PIPE_OUTSIDE_QUOTES = r'\|(?=(?:[^"]*"[^"]*")*[^"]*$)'
-# Stands in for the last quote of a line with an odd number of quotes: that
-# quote has no partner, so pipes after it are outside every pair.
-_UNPAIRED = "\u0000"
+# A pipe outside quotes, by the quotes that follow it. In a line whose quotes
+# pair up these are even in number. Otherwise the line's last quote has no
+# partner: an odd number follows a pipe before it, and none a pipe after it.
+_PIPE_PAIRED = r'\|(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+_PIPE_UNPAIRED = r'\|(?=[^"]*(?:"(?:[^"]*"[^"]*")*[^"]*)?\z)'
 
 
 def split_fields(line: Column) -> Column:
     """Array of raw fields; lines without quotes take the plain split."""
     n_quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
-    paired = F.when(n_quotes % 2 == 1, F.regexp_replace(line, r'"([^"]*)$', _UNPAIRED + "$1")).otherwise(line)
-    return F.when(F.instr(line, '"') > 0, F.split(paired, _PIPE_OUTSIDE_QUOTES, -1)).otherwise(
-        F.split(line, r"\|", -1)
+    return (
+        F.when(n_quotes == 0, F.split(line, r"\|", -1))
+        .when(n_quotes % 2 == 0, F.split(line, _PIPE_PAIRED, -1))
+        .otherwise(F.split(line, _PIPE_UNPAIRED, -1))
     )
 
 
-def clean_field(raw: Column, quoted_line: Column) -> Column:
-    """Trim outer spaces, then drop one pair of enclosing double quotes.
-
-    Only a line that holds a double quote can have a quoted field, so other
-    lines skip the pattern.
-    """
+def clean_field(raw: Column) -> Column:
+    """Trim outer spaces, then drop one pair of enclosing double quotes."""
     t = F.trim(raw)
-    restored = F.regexp_replace(t, _UNPAIRED, '"')
-    return F.when(quoted_line, F.regexp_replace(restored, r'^"(.*)"$', "$1")).otherwise(t)
-
+    enclosed = (F.length(t) >= 2) & t.startswith('"') & t.endswith('"')
+    return F.when(enclosed, t.substr(F.lit(2), F.length(t) - 2)).otherwise(t)
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Lines with their raw field array and field count."""
-    return (
-        lines.withColumn("_parts", split_fields(F.col("line")))
-        .withColumn("n_fields", F.size("_parts").cast("int"))
-        .withColumn("_quoted", F.instr("line", '"') > 0)
-    )
 
+def has_fields(line: Column, n: int) -> Column:
+    """Whether a line has ``n`` fields; only lines with quotes are split to tell."""
+    pipes = F.length(line) - F.length(F.replace(line, F.lit("|"), F.lit("")))
+    return F.when(F.instr(line, '"') == 0, pipes == n - 1).otherwise(F.size(split_fields(line)) == n)
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    Large inputs already have many splits and are left alone; a small file
-    with few row groups is spread round-robin so that the CPU-heavy split and
-    validation run on every core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
 
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Lines with their raw field array and field count."""
+    return lines.withColumn("_parts", split_fields(F.col("line"))).withColumn("n_fields", F.size("_parts").cast("int"))
 
-def scan(lines: DataFrame, layout: Layout, spread_small: bool = True) -> DataFrame:
-    """Accepted lines of one layout: path, line_no and the named text fields.
 
-    ``spread_small`` spreads a batch input with fewer splits than cores; a
-    streaming input is taken as it comes.
-    """
+def scan(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Accepted lines of one layout: path, line_no and the named text fields."""
     names = layout.input_names
-    src = lines.select("path", "line_no", "line")
-    parts = with_fields(spread(src) if spread_small else src)
-    accepted = parts.filter(F.col("n_fields") == len(names))
-    return accepted.select(
-        "path",
-        "line_no",
-        *[
-            clean_field(F.try_element_at("_parts", F.lit(i + 1)), F.col("_quoted")).alias(n)
-            for i, n in enumerate(names)
-        ],
-    )
+    accepted = lines.select("path", "line_no", "line").filter(has_fields(F.col("line"), len(names)))
+    parts = accepted.withColumn("_parts", split_fields(F.col("line")))
+    fields = [clean_field(F.try_element_at("_parts", F.lit(i + 1))).alias(n) for i, n in enumerate(names)]
+    return parts.select("path", "line_no", *fields)
 
 
 def malformed(lines: DataFrame, layout: Layout) -> DataFrame:

@@ -38,9 +38,10 @@ def performance_stream(
     raw = (
         spark.readStream.schema(LINE_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", "36500d")  # a late file keeps its old modification time and still counts
         .parquet(landing_dir)
     )
-    return validate(lines.scan(raw, perf, spread_small=False), perf, as_of)
+    return validate(lines.scan(raw, perf), perf, as_of)
 
 
 def _batch_writer(out_dir: str):
@@ -117,7 +118,7 @@ def _alert_writer(spark: SparkSession, out_dir: str):
             prev = earlier.groupBy("fileMonthly", "lnId").agg(F.min("first_month").alias("_prev"))
         except AnalysisException:
             prev = None  # no alert has been written yet
-        fresh = batch.select("fileMonthly", "lnId", "first_month")
+        fresh = batch.filter("first_month is not null").select("fileMonthly", "lnId", "first_month")
         if prev is not None:
             fresh = fresh.join(prev, ["fileMonthly", "lnId"], "left").filter(
                 F.col("_prev").isNull() | (F.col("first_month") < F.col("_prev"))
@@ -137,13 +138,15 @@ def start_serious_delinquency(
     folders_like: str = r"/(std|excl)/[^/]*$",
     max_files_per_trigger: int = 1,
 ) -> StreamingQuery:
-    """Track, per loan of the regular deliveries, its first month three or more months behind."""
+    """Track, per loan of the regular deliveries, its first month three or more months behind.
+
+    Rows whose month failed count as serious rows but give no month.
+    """
     rows = performance_stream(spark, landing_dir, perf, as_of, max_files_per_trigger)
-    serious = rows.filter(
-        F.col("path").rlike(folders_like) & (F.col("dq") >= 3) & (F.col("month") != F.lit(FAILED_MONTH))
-    )
+    serious = rows.filter(F.col("path").rlike(folders_like) & (F.col("dq") >= 3))
     state = serious.groupBy("fileMonthly", "lnId").agg(
-        F.min("month").alias("first_month"), F.count("*").alias("n_serious_rows")
+        F.min(F.when(F.col("month") != F.lit(FAILED_MONTH), F.col("month"))).alias("first_month"),
+        F.count("*").alias("n_serious_rows"),
     )
     return (
         state.writeStream.outputMode("update")
@@ -155,11 +158,11 @@ def start_serious_delinquency(
 
 
 def serious_delinquency(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current result: first serious month and serious row count per loan."""
+    """Current result: first serious month and serious row count per loan that has such a month."""
     changes = spark.read.parquet(f"{out_dir}/changes")
     return changes.groupBy("fileMonthly", "lnId").agg(
         F.min("first_month").alias("first_month"), F.max("n_serious_rows").cast("bigint").alias("n_serious_rows")
-    )
+    ).filter("first_month is not null")
 
 
 def serious_delinquency_alerts(spark: SparkSession, out_dir: str) -> DataFrame:

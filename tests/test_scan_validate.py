@@ -77,3 +77,16 @@ def test_text_files_keep_line_numbers(spark, tmp_path):
     assert first == [(i, f"{i}|x|y") for i in range(1, 2001)]
     second = sorted((r.line_no, r.line) for r in got if r.path.endswith("time_2020Q1.txt"))
     assert second == [(1, "only|one|line"), (2, "")]
+
+
+def test_odd_characters_neither_pass_nor_stop_a_job(spark):
+    layout = Layout("t", (rule(0, "n", "int", "0", "900"), rule(1, "x", "float", "0", "90"), rule(2, "m", "month", "199901", "AS_OF", missing="197001")))
+    texts = [f"750{end}|12.5{end}|201003{end}" for end in ("", "\r", "\x85", "\u2028", "\n")]
+    rows = validate(lines.scan(frame(spark, texts), layout), layout, AS_OF).collect()
+    assert {r.line_no: list(r.failed) for r in rows} == {1: []} | {i: ["n", "x", "m"] for i in range(2, 6)}
+
+
+def test_quotes_come_off_whatever_they_enclose(spark):
+    df = frame(spark, ['"a\u2028b"|"c|\nd"|e', '"a"|\x00|"', '\x00|"|"|b"c', 'a|b"|c', '"a|b"|c"|d'])
+    got = {r.line_no: (r.a, r.b, r.c) for r in lines.scan(df, TEXT3).collect()}
+    assert got == {1: ("a\u2028b", "c|\nd", "e"), 2: ("a", "\x00", '"'), 3: ("\x00", "|", 'b"c'), 4: ("a", 'b"', "c"), 5: ("a|b", 'c"', "d")}
