@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 #: How the rank files' vocabularies split a text, in the syntax of the regex package.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACE_RUN = re.compile(f" [{_SPACE}]|[{_SPACE}] |^ | $")
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: Pieces remembered by a worker; at about 200 bytes each this bounds its memory.

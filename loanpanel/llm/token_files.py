@@ -12,6 +12,7 @@ a document's place in the whole corpus is its part's base plus its offset.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,9 +31,18 @@ END_OF_DOCUMENT = 1
 NO_ID = np.iinfo(np.int64).min  # stands for a null document id
 _READ_TOKENS = 1 << 21
 
+#: A word and the punctuation after it, which the vocabulary always splits.
+_WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([.,;:!?]+)")
+
 _ENCODERS: dict[str, tuple[Remembered, np.dtype]] = {}
 
 
+def _parts(piece: str) -> tuple[str, ...]:
+    """A piece of text as parts that are encoded alike, whatever they stand next to, in as few forms as possible."""
+    parts = m.groups() if (m := _WORD_AND_MARKS.fullmatch(piece)) else (piece,)
+    return (parts[0].lower(), *parts[1:]) if parts[0].isascii() and parts[0].isalpha() else parts
+
+
 def _encoder(definition: str) -> tuple[Remembered, np.dtype]:
     """White-space separated words and their ids in the files' integer type; kept while a worker lives.
 
@@ -45,9 +55,15 @@ def _encoder(definition: str) -> tuple[Remembered, np.dtype]:
 
         tokenizer = Tokenizer.from_str(definition)
         kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        work = lambda new: [np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        words = Remembered(lambda new: [np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+
+        def encode(pieces: list[str]) -> list[bytes]:
+            split = [_parts(p) for p in pieces]
+            words.learn(split)
+            return [b"".join([words[x] for x in parts]) for parts in split]
+
         _ENCODERS.clear()
-        _ENCODERS[definition] = Remembered(work), kind
+        _ENCODERS[definition] = Remembered(encode), kind
     return _ENCODERS[definition]
 
 
