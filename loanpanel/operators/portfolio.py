@@ -48,6 +48,30 @@ def state_months(book: Book) -> DataFrame:
     return book.row_months().select(*MONTHLY_LOAN, "month", "mult", "report", _report_state().alias("state"))
 
 
+def state_moves(book: Book) -> DataFrame:
+    """Each report of a loan with its state and that of the next calendar month's report, where there is one."""
+    s = book.months.select(*MONTHLY_LOAN, "month", _report_state().alias("state"))
+    w = Window.partitionBy(*MONTHLY_LOAN).orderBy("month")
+    return s.select(
+        *MONTHLY_LOAN,
+        "month",
+        F.col("state").alias("from_state"),
+        F.lead("state").over(w).alias("to_state"),
+        (F.lead("month").over(w) == F.add_months("month", 1)).alias("_next"),
+    ).filter(F.col("_next"))
+
+
+def vintage_roll_rates(book: Book) -> DataFrame:
+    """Moves between delinquency states per vintage and loan age, with their share of all moves out of a state.
+
+    Loan rows whose first payment month failed have no age and are left out.
+    """
+    per_month = state_moves(book).join(book.multiplicity("vintage", "fpDt"), LOAN).filter(F.col("fpDt") != F.lit(FAILED_MONTH))
+    age = age_from_first_pay(F.col("fpDt"), F.col("month")).cast("int")
+    moves = per_month.groupBy("vintage", age.alias("age"), "from_state", "to_state").agg(F.sum("mult").cast("bigint").alias("n"))
+    return moves.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("vintage", "age", "from_state")))
+
+
 def delinquency_transition_matrix(book: Book) -> DataFrame:
     """Month-to-month moves between delinquency states (roll rates).
 
@@ -58,14 +82,7 @@ def delinquency_transition_matrix(book: Book) -> DataFrame:
     next calendar month; loan rows are weighted by origination multiplicity
     after the moves are counted per loan.
     """
-    s = book.months.select(*MONTHLY_LOAN, "month", _report_state().alias("state"))
-    w = Window.partitionBy(*MONTHLY_LOAN).orderBy("month")
-    pairs = s.select(
-        *MONTHLY_LOAN,
-        F.col("state").alias("from_state"),
-        F.lead("state").over(w).alias("to_state"),
-        (F.lead("month").over(w) == F.add_months("month", 1)).alias("_next"),
-    ).filter(F.col("_next"))
+    pairs = state_moves(book)
     per_loan = pairs.groupBy(*MONTHLY_LOAN, "from_state", "to_state").agg(F.count("*").alias("_k"))
     moves = (
         per_loan.join(book.multiplicity(), LOAN, "inner")

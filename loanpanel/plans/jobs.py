@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from loanpanel.functions.loan import EXIT_ZB_CODES, FAILED_MONTH, age_from_first_pay, loan_bucket, standard_flag
 from loanpanel.functions.loan import zip3 as zip3_of
+from loanpanel.operators import deliveries as D
 from loanpanel.operators import feed_checks as C
 from loanpanel.operators import history as H
 from loanpanel.operators import model as M
@@ -291,6 +292,24 @@ def loan_count_reconciliation(spark: SparkSession, root: str, as_of: dt.date = A
     return C.loan_count_reconciliation(f.manifest, f.static, f.monthly, bad)
 
 
+def restated_history(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The current report of every loan and month, late restatements included."""
+    f = feed(spark, root, as_of)
+    return D.restated_history(f.monthly, f.listing)
+
+
+def release_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each later release of the origination data (``release_lines``) changed."""
+    f = feed(spark, root)
+    return D.release_changes(f.orig_lines, spark.read.parquet(f"{root}/release_lines.parquet"), f.orig)
+
+
+def servicer_transfer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every move of a loan to another servicer over the releases."""
+    f = feed(spark, root)
+    return D.servicer_transfers(f.orig_lines, spark.read.parquet(f"{root}/release_lines.parquet"), f.orig)
+
+
 # -- the loan table ----------------------------------------------------------------------
 
 
@@ -352,6 +371,10 @@ def delinquency_transition_matrix(spark: SparkSession, root: str, as_of: dt.date
     return P.delinquency_transition_matrix(_book(spark, root, as_of))
 
 
+def vintage_roll_rates(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return P.vintage_roll_rates(_book(spark, root, as_of))
+
+
 def vintage_default_curve(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     return P.vintage_default_curve(_book(spark, root, as_of))
 

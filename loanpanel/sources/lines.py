@@ -50,13 +50,13 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_parts", split_fields(F.col("line"))).withColumn("n_fields", F.size("_parts").cast("int"))
 
 
-def scan(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Accepted lines of one layout: path, line_no and the named text fields."""
+def scan(lines: DataFrame, layout: Layout, *keep: str) -> DataFrame:
+    """Accepted lines of one layout: path, line_no, the columns ``keep`` and the named text fields."""
     names = layout.input_names
-    accepted = lines.select("path", "line_no", "line").filter(has_fields(F.col("line"), len(names)))
+    accepted = lines.select("path", "line_no", *keep, "line").filter(has_fields(F.col("line"), len(names)))
     parts = accepted.withColumn("_parts", split_fields(F.col("line")))
     fields = [clean_field(F.try_element_at("_parts", F.lit(i + 1))).alias(n) for i, n in enumerate(names)]
-    return parts.select("path", "line_no", *fields)
+    return parts.select("path", "line_no", *keep, *fields)
 
 
 def malformed(lines: DataFrame, layout: Layout) -> DataFrame:
