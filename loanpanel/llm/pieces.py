@@ -19,7 +19,7 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACE_RUN = re.compile(f" [{_SPACE}]|[{_SPACE}] |^ | $")
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: Pieces remembered by a worker; at about 200 bytes each this bounds its memory.
-MOST_REMEMBERED = 500_000
+MOST_REMEMBERED = 200_000
 
 
 def cut(text: str) -> list[str]:
@@ -34,7 +34,11 @@ def cut(text: str) -> list[str]:
 
 
 class Remembered(dict):
-    """What `work` makes of pieces, worked out once for all that are new to a batch of texts."""
+    """What `work` makes of pieces, worked out once for all that are new to a batch of texts.
+
+    When it is full, it keeps what the batch at hand shares with earlier ones:
+    most pieces of a corpus occur once, and those that come again are few.
+    """
 
     def __init__(self, work: Callable[[list[str]], Sequence], most: int = MOST_REMEMBERED):
         super().__init__()
@@ -43,8 +47,9 @@ class Remembered(dict):
     def learn(self, texts: list[list[str]]) -> None:
         new = {p for pieces in texts for p in pieces if p not in self}
         if len(self) + len(new) > self._most:
+            again = {p: self[p] for pieces in texts for p in pieces if p in self}
             self.clear()
-            new = {p for pieces in texts for p in pieces}
+            self.update(again)
         ordered = list(new)
         self.update(zip(ordered, self._work(ordered), strict=True))
 

@@ -33,7 +33,7 @@ def count_tokens(text: Column, version: str, folder: str | None = None) -> Colum
     def counts(texts: pa.Array) -> pa.Array:
         if version not in _COUNTERS:
             encoding = tiktoken.Encoding(version, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-            _COUNTERS[version] = Remembered(lambda new: [len(encoding.encode_ordinary(p)) for p in new], 300_000)
+            _COUNTERS[version] = Remembered(lambda new: [len(encoding.encode_ordinary(p)) for p in new])
         known, out = _COUNTERS[version], []
         for part in w.pieces_of(texts):
             split = [cut(t or "") for t in part.to_pylist()]
