@@ -92,32 +92,37 @@ def _possible(measured: DataFrame, percent: int) -> DataFrame:
     return sets.join(alone, "key", "left").where(100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("n")).select("key", "doc_id")
 
 
-def _ordered(sets: DataFrame, percent: int) -> DataFrame:
-    """Each set's n-grams that other sets have too, with their place in the set and their fragment of the global order.
+def _segments(sets: DataFrame, percent: int) -> DataFrame:
+    """Each set's n-grams that other sets have too, one row for each fragment of the global order.
 
-    Sets that have too few of them for any partner are left out.
+    `place` is where the fragment's first n-gram stands in the set. Sets that
+    share too few n-grams for any partner are left out.
 
-    The order is by frequency class, then by hash. N-grams of one set alone
-    come before all others; they join nothing, so they only move places.
+    The order is by frequency class, then by hash, so fragments follow each
+    other. N-grams of one set alone come before all others; they join nothing,
+    so they only move places.
     """
     grams = sets.select("key", "n", F.explode("grams").alias("gram"))
     # A set holds an n-gram once, so even the commonest n-gram has no more rows than there are sets.
     shared = grams.withColumn("sets", F.count("*").over(Window.partitionBy("gram"))).where("sets > 1")
     kind = F.floor(F.log2("sets")).cast("int")
+    cut = F.least(F.floor((F.col("gram") / F.lit(2.0**63) + 1) / 2 * CUTS).cast("int"), F.lit(CUTS - 1))
+    # Dealt by set, so that neither the grouping nor the window moves n-grams again.
+    by_set = shared.select("key", "n", "gram", (kind * CUTS + cut).alias("fragment")).repartition("key")
+    cuts = by_set.groupBy("key", "n", "fragment").agg(F.sort_array(F.collect_list("gram")).alias("grams"))
     of_set = Window.partitionBy("key")
-    numbered = shared.select("key", "n", "gram", kind.alias("kind")).withColumns(
-        {"shared": F.count("*").over(of_set), "number": F.row_number().over(of_set.orderBy("kind", "gram"))}
-    )
-    place = F.col("n") - F.col("shared") + F.col("number") - 1
-    cut = F.floor((F.col("gram") / F.lit(2.0**63) + 1) / 2 * CUTS).cast("int")
-    fragment = F.col("kind") * CUTS + F.least(cut, F.lit(CUTS - 1))
-    return numbered.where(100 * F.col("shared") >= percent * F.col("n")).select("key", "n", "gram", place.alias("place"), fragment.alias("fragment"))
+    size = F.size("grams").cast("long")
+    upto = F.sum(size).over(of_set.orderBy("fragment").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = cuts.withColumns({"shared": F.sum(size).over(of_set), "upto": upto})
+    place = F.col("n") - F.col("shared") + F.col("upto") - size
+    return placed.where(100 * F.col("shared") >= percent * F.col("n")).select("key", "n", "fragment", place.alias("place"), "grams")
 
 
 def _similar(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     """Those `pairs` (a, b) of keys that are similar enough, by the overlap of each fragment added up."""
     side = lambda end: segments.select(F.col("key").alias(end), "fragment", F.col("n").alias(f"n {end}"), F.col("grams").alias(f"grams {end}"))
-    partial = pairs.join(side("a"), "a").join(side("b"), ["b", "fragment"])
+    pairs = stored(pairs, "pairs")  # few pairs reach every task, so that only their segments move
+    partial = pairs.join(side("a"), "a").join(side("b").join(pairs, "b", "left_semi"), ["b", "fragment"])
     common = F.size(F.array_intersect("grams a", "grams b")).cast("long")
     total = partial.select("a", "b", "n a", "n b", common.alias("common")).groupBy("a", "b", "n a", "n b").agg(F.sum("common").alias("common"))
     return total.where(100 * F.col("common") >= percent * (F.col("n a") + F.col("n b") - F.col("common"))).select("a", "b")
@@ -145,16 +150,17 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str
     possible = stored(_possible(measured, percent), "possible-sets")
     texts = docs.join(possible.select("doc_id").distinct(), "doc_id", "left_semi")
     full = texts.select(ngram_sets(F.col("text"), width, False).alias("s")).select("s.*").where("n > 0").dropDuplicates(["key"])
-    ordered = stored(_ordered(stored(full, "full-sets"), percent), "ordered-ngrams")
-    segments = stored(ordered.groupBy("key", "n", "fragment").agg(F.collect_list("gram").alias("grams")), "segments")
+    segments = stored(_segments(stored(full, "full-sets"), percent), "segments")
 
     # A similar pair shares one of its first n-grams; what comes later cannot be the first.
-    early = ordered.where(100 * (F.col("n") - F.col("place")) >= percent * F.col("n")).select("gram", "key", "n", "place")
+    is_early = 100 * (F.col("n") - F.col("place")) >= percent * F.col("n")
+    placed = segments.where(is_early).select("key", "n", F.col("place").alias("start"), F.posexplode("grams").alias("i", "gram"))
+    early = placed.withColumn("place", F.col("start") + F.col("i")).where(is_early).select("gram", "key", "n", "place")
     centre = early.groupBy("gram").agg(F.min(F.struct("place", "key", "n")).alias("c"), F.count("*").alias("sets")).where("sets > 1").select("gram", "c.*")
     near = early.alias("x").join(centre.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.key") != F.col("y.key")) & _fits("x", "y", percent))
     links = stored(_similar(_pairs(near), segments, percent), "first-links")
 
-    roots = components(links)
+    roots = stored(components(links), "first-roots")
     placed = early.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     split = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("gram")
     open_ = stored(placed.join(split, "gram", "left_semi"), "open-ngrams")
