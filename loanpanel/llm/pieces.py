@@ -36,22 +36,25 @@ def cut(text: str) -> list[str]:
 class Remembered(dict):
     """What `work` makes of pieces, worked out once for all that are new to a batch of texts.
 
-    When it is full, it keeps what the batch at hand shares with earlier ones:
-    most pieces of a corpus occur once, and those that come again are few.
+    When it is full, it keeps what came up again since it was last full: most
+    pieces of a corpus occur once, and those that come again are few.
     """
 
     def __init__(self, work: Callable[[list[str]], Sequence], most: int = MOST_REMEMBERED):
         super().__init__()
-        self._work, self._most = work, most
+        self._work, self._most, self._again = work, most, set()
 
-    def learn(self, texts: list[list[str]]) -> None:
-        new = {p for pieces in texts for p in pieces if p not in self}
+    def learn(self, texts: list[Sequence[str]]) -> None:
+        here = set().union(*texts)
+        new = [p for p in here if p not in self]
+        self._again.update(here.difference(new))
         if len(self) + len(new) > self._most:
-            again = {p: self[p] for pieces in texts for p in pieces if p in self}
+            keep = self._again if len(self._again) + len(new) <= self._most else here.difference(new)
+            kept = {p: self[p] for p in keep}
             self.clear()
-            self.update(again)
-        ordered = list(new)
-        self.update(zip(ordered, self._work(ordered), strict=True))
+            self.update(kept)
+            self._again = set()
+        self.update(zip(new, self._work(new), strict=True))
 
 
 def load_ranks(path: str) -> dict[bytes, int]:

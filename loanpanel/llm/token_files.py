@@ -30,6 +30,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 NO_ID = np.iinfo(np.int64).min  # stands for a null document id
 _READ_TOKENS = 1 << 21
+#: What the vocabulary's tokens at the end of a word end with.
+WORD_END = "</w>"
+_WORDS_AT_ONCE = 200
 
 #: A word and the punctuation after it, which the vocabulary always splits.
 _WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([.,;:!?]+)")
@@ -55,7 +58,27 @@ def _encoder(definition: str) -> tuple[Remembered, np.dtype]:
 
         tokenizer = Tokenizer.from_str(definition)
         kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        words = Remembered(lambda new: [np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+        ends = np.zeros(tokenizer.get_vocab_size(), bool)
+        ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+
+        def ids_of(texts: list[str]) -> list[np.ndarray]:
+            return [np.array(e.ids, kind) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+        def encode_words(new: list[str]) -> list[bytes]:
+            """Letters alone are one word to the vocabulary, so many are encoded as one text and told apart by their ends."""
+            done = {}
+            plain = [x for x in new if x.isalpha()]
+            rows = [plain[i : i + _WORDS_AT_ONCE] for i in range(0, len(plain), _WORDS_AT_ONCE)]
+            for row, ids in zip(rows, ids_of([" ".join(r) for r in rows]), strict=True):
+                cuts = ((np.flatnonzero(ends[ids]) + 1) * kind.itemsize).tolist()
+                if len(cuts) == len(row):  # else one falls apart when its letters are normalized
+                    data = ids.tobytes()
+                    done.update(zip(row, (data[a:b] for a, b in zip([0, *cuts[:-1]], cuts, strict=True)), strict=True))
+            rest = [x for x in new if x not in done]
+            done.update(zip(rest, (ids.tobytes() for ids in ids_of(rest)), strict=True))
+            return [done[x] for x in new]
+
+        words = Remembered(encode_words)
 
         def encode(pieces: list[str]) -> list[bytes]:
             split = [_parts(p) for p in pieces]
