@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +38,25 @@ _WORDS_AT_ONCE = 200
 #: A word and the punctuation after it, which the vocabulary always splits.
 _WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([.,;:!?]+)")
 
+#: Python splits at these control characters, but the vocabulary does not count them as white space.
+_NO_SPACE = re.compile("[\x1c-\x1f]")
+
 _ENCODERS: dict[str, tuple[Remembered, np.dtype]] = {}
 
 
+def _words(text: str) -> list[str]:
+    """A text's words as white space separates them."""
+    return [x.decode() for x in text.encode().split()] if _NO_SPACE.search(text) else text.split()
+
+
+def _stays_letter(letter: str) -> bool:
+    """Whether the vocabulary's normal form ends in a letter too, not in an accent that would join the punctuation after it."""
+    return letter.isascii() or normalize("NFC", letter).lower().isalpha()
+
+
 def _parts(piece: str) -> tuple[str, ...]:
     """A piece of text as parts that are encoded alike, whatever they stand next to, in as few forms as possible."""
-    parts = m.groups() if (m := _WORD_AND_MARKS.fullmatch(piece)) else (piece,)
+    parts = m.groups() if (m := _WORD_AND_MARKS.fullmatch(piece)) and _stays_letter(m[1][-1]) else (piece,)
     return (parts[0].lower(), *parts[1:]) if parts[0].isascii() and parts[0].isalpha() else parts
 
 
@@ -116,8 +130,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
             out = out or store.open_output_stream(f"{name}.tokens.{attempt}")
             ids.append(np.array(batch["doc_id"].fill_null(int(NO_ID)), np.int64))
             for column in w.pieces_of(batch["text"], 1 << 22):
-                texts = [(t or "").encode().split() for t in column.to_pylist()]
-                texts = [[x.decode() for x in t] for t in texts]
+                texts = [_words(t or "") for t in column.to_pylist()]
                 known.learn(texts)
                 for words in texts:
                     coded = b"".join([known[x] for x in words]) + end

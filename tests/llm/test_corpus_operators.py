@@ -143,7 +143,7 @@ def test_url_rules_against_every_rule(spark):
 
 def test_token_files_lay_documents_out_in_order(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
-    texts = {5: "Hello,  World's 12 <|endoftext|> É", 3: None, -2: "", 9: "x y " * 5000, 4: "tab\tand\nline", None: "no id"}
+    texts = {5: "Hello,  World's 12 <|endoftext|> É İ, \ufb2a. a\x1cb\xa0c", 3: None, -2: "", 9: "x y " * 5000, 4: "tab\tand\nline", None: "no id"}
     docs = spark.createDataFrame([*texts.items(), (5, texts[5])], "doc_id long, text string").repartition(3)
     folder = scratch_path(spark, "tokens")
     parts = token_files.write_token_files(docs, folder, path)
