@@ -176,22 +176,18 @@ def loan_count_reconciliation(
 ) -> DataFrame:
     """Loan counts per complete file pair, with every drop explained."""
     pairs = manifest.filter(F.col("static_path").isNotNull() & F.col("monthly_path").isNotNull())
-    s = static.groupBy("folder", "quarter").agg(
-        F.count("*").alias("static_rows"), F.countDistinct("lnId").alias("static_loans")
-    )
-    m = monthly.select("folder", "quarter", "lnId").distinct()
-    mloans = m.groupBy("folder", "quarter").agg(F.count("*").alias("monthly_loans"))
-    joined = (
-        static.select(*JOIN_KEYS).join(m, JOIN_KEYS, "inner").groupBy("folder", "quarter").agg(F.count("*").alias("joined_rows"))
-    )
-    without = (
-        static.select(*JOIN_KEYS).join(m, JOIN_KEYS, "left_anti").groupBy("folder", "quarter").agg(
-            F.count("*").alias("static_without_history")
-        )
-    )
-    skeys = static.select(*JOIN_KEYS).distinct()
-    orphan = m.join(skeys, JOIN_KEYS, "left_anti").groupBy("folder", "quarter").agg(
-        F.count("*").alias("history_without_static")
+    # One row per loan of a pair, with its origination rows and whether it has monthly rows.
+    loans = static.groupBy(*JOIN_KEYS).agg(F.count("*").alias("_rows")).join(
+        monthly.select(*JOIN_KEYS).distinct().withColumn("_paid", F.lit(True)), JOIN_KEYS, "full"
+    )
+    delivered, reported = F.col("_rows").isNotNull(), F.col("_paid").isNotNull()
+    counts = loans.groupBy("folder", "quarter").agg(
+        F.sum("_rows").alias("static_rows"),
+        F.count_if(delivered).alias("static_loans"),
+        F.count_if(reported).alias("monthly_loans"),
+        F.sum(F.when(reported, F.col("_rows"))).alias("joined_rows"),
+        F.sum(F.when(~reported, F.col("_rows"))).alias("static_without_history"),
+        F.count_if(~delivered).alias("history_without_static"),
     )
     bad = malformed.groupBy("path").agg(F.count("*").alias("_bad"))
     bad_pairs = (
@@ -201,7 +197,7 @@ def loan_count_reconciliation(
         .agg(F.sum("_bad").alias("malformed"))
     )
     out = pairs.select("folder", "quarter")
-    for part in (s, mloans, joined, without, orphan, bad_pairs):
+    for part in (counts, bad_pairs):
         out = out.join(part, ["folder", "quarter"], "left")
     cols = [
         "static_rows", "static_loans", "monthly_loans", "joined_rows",

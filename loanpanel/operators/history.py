@@ -15,7 +15,7 @@ Two predicates pick event rows:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanpanel.functions.loan import FAILED_MONTH
@@ -94,6 +94,21 @@ def collect_history(monthly: DataFrame) -> DataFrame:
     return monthly.groupBy(*LOAN_KEYS).agg(history_agg())
 
 
+def numbered_history(monthly: DataFrame, keys: list[str]) -> DataFrame:
+    """Monthly rows with ``pos``, their 1-based place in the loan's history.
+
+    A place is the number of rows in earlier months plus the place within the
+    month, so no task sorts or holds more than one month of a loan.
+    """
+    rows = monthly.select(*keys, *HISTORY_FIELDS)
+    earlier = Window.partitionBy(*keys).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    per_month = monthly.groupBy(*keys, "month").agg(F.count("*").alias("_n"))
+    before = per_month.select(*keys, "month", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy(*keys, "month").orderBy(*HISTORY_FIELDS))
+    placed = rows.withColumn("_within", within).join(before, [*keys, "month"])
+    return placed.select(*keys, (F.col("_before") + F.col("_within")).cast("int").alias("pos"), *HISTORY_FIELDS)
+
+
 def terminal_values(monthly: DataFrame) -> DataFrame:
     return monthly.groupBy(*LOAN_KEYS).agg(*terminal_aggs())
 

@@ -23,9 +23,12 @@ from loanpanel.functions.loan import (
     servicer_key,
     standard_flag,
 )
-from loanpanel.operators.history import HISTORY_FIELDS
+from loanpanel.operators.history import HISTORY_FIELDS, history_struct, is_modification
 from loanpanel.plans.book import LOAN, MONTHLY_LOAN, Book
 
+# Zero-balance codes of loans that left the book by a credit event or a repurchase.
+CREDIT_REMOVALS = ("02", "03", "09", "15", "96")
+
 
 def _ratio(num: Column, den: Column) -> Column:
     return F.when(den != 0, num.cast("double") / den.cast("double"))
@@ -124,25 +127,76 @@ def forbearance_summary(book: Book) -> DataFrame:
 
 
 def prepayment_speed(book: Book) -> DataFrame:
-    """Single monthly mortality and its annual rate over the whole book."""
-    m = book.row_months()
-    zb_upb = book.loans.select(*MONTHLY_LOAN, F.col("zbUpb").alias("_zbUpb"))
-    active = (
-        m.filter((F.col("report.zb") == "00") & (F.col("report.upb") > 0))
-        .groupBy(F.add_months("month", 1).alias("month"))
-        .agg(F.sum(F.col("report.upb").cast("double") * F.col("mult")).alias("active_upb"))
-    )
-    prepaid = (
-        m.filter(F.col("report.zb") == "01")
-        .join(zb_upb, MONTHLY_LOAN, "inner")
-        .filter(F.col("_zbUpb") != -1)
-        .groupBy("month")
-        .agg(F.sum(F.col("_zbUpb").cast("double") * F.col("mult")).alias("prepaid_upb"))
-    )
-    out = active.filter(F.col("active_upb") > 0).join(prepaid, "month", "left")
-    out = out.withColumn("prepaid_upb", F.coalesce("prepaid_upb", F.lit(0.0)))
+    """Single monthly mortality and its annual rate over the whole book.
+
+    A month's prepayments are measured against the balance active the month before.
+    """
+    of_month = book.monthly.groupBy(*MONTHLY_LOAN, "month").agg(F.max(history_struct()).alias("report"), F.max("zbUpb").alias("zbUpb"))
+    of_loan = of_month.withColumn("zbUpb", F.max("zbUpb").over(Window.partitionBy(*MONTHLY_LOAN)))
+    m = of_loan.filter(F.col("month") != F.lit(FAILED_MONTH)).join(book.multiplicity(), LOAN, "inner")
+    active = F.when((F.col("report.zb") == "00") & (F.col("report.upb") > 0), F.col("report.upb").cast("double") * F.col("mult"))
+    prepaid = F.when((F.col("report.zb") == "01") & (F.col("zbUpb") != -1), F.col("zbUpb").cast("double") * F.col("mult"))
+    none = F.lit(None).cast("double")
+    parts = F.array(
+        F.struct(F.add_months("month", 1).alias("month"), active.alias("active"), none.alias("prepaid")),
+        F.struct(F.col("month"), none.alias("active"), prepaid.alias("prepaid")),
+    )
+    out = m.select(F.inline(parts)).groupBy("month").agg(
+        F.sum("active").alias("active_upb"), F.coalesce(F.sum("prepaid"), F.lit(0.0)).alias("prepaid_upb")
+    )
     smm = F.col("prepaid_upb") / F.col("active_upb")
-    return out.select("month", "active_upb", "prepaid_upb", smm.alias("smm"), (1 - F.pow(1 - smm, 12)).alias("cpr"))
+    return out.filter(F.col("active_upb") > 0).select("month", "active_upb", "prepaid_upb", smm.alias("smm"), (1 - F.pow(1 - smm, 12)).alias("cpr"))
+
+
+def balance_rollforward(book: Book) -> DataFrame:
+    """What changed the book's balance in each month, from opening to closing.
+
+    Each loan row's change has one cause: the loan's first report, a gap in its
+    reports or balances, or by the month's zero-balance code a payoff, a credit
+    removal or, without one, principal.
+    """
+    causes = ["added", "gaps", "paid_off", "removed", "principal"]
+    known = F.col("report.upb") != -1
+    balance = F.when(known, F.col("report.upb").cast("double")).otherwise(0.0)
+    reports = book.months.select(*MONTHLY_LOAN, "month", F.col("report.zb").alias("zb"), known.alias("known"), balance.alias("balance"))
+    of_loan = Window.partitionBy(*MONTHLY_LOAN).orderBy("month")
+    last = F.lag(F.struct("month", "known", "balance")).over(of_loan)
+    r = reports.withColumns({"last": last, "next": F.lead("month").over(of_loan)}).join(book.multiplicity(), LOAN, "inner")
+
+    follows = F.col("last.month") == F.add_months("month", -1)
+    fall = F.when(follows, F.col("last.balance")).otherwise(0.0) - F.col("balance")
+    cause = (
+        F.when(F.col("last").isNull(), "added")
+        .when(~(follows & F.col("known") & F.col("last.known")), "gaps")
+        .when(F.col("zb") == "01", "paid_off")
+        .when(F.col("zb").isin(*CREDIT_REMOVALS), "removed")
+        .otherwise("principal")
+    )
+    stops = F.coalesce(F.col("next") != F.add_months("month", 1), F.lit(True))
+
+    def entry(month: Column, opening: Column, closing: Column, why: Column, amount: Column, reported: bool) -> Column:
+        sums = {"opening": opening, "closing": closing, "amount": amount}
+        return F.struct(month.alias("month"), why.alias("cause"), F.lit(reported).alias("reported"), *[(v * F.col("mult")).alias(k) for k, v in sums.items()])
+
+    nothing = F.lit(0.0)
+    rises = cause.isin("added", "gaps")
+    entries = F.array(
+        entry(F.col("month"), nothing, F.col("balance"), cause, F.when(rises, -fall).otherwise(fall), True),
+        entry(F.add_months("month", 1), F.col("balance"), nothing, F.lit("gaps"), F.when(stops, -F.col("balance")).otherwise(0.0), False),
+    )
+    sums = r.select(F.inline(entries)).groupBy("month").agg(
+        F.sum("opening").alias("opening"),
+        *[F.sum(F.when(F.col("cause") == c, F.col("amount")).otherwise(0.0)).alias(c) for c in causes],
+        F.sum("closing").alias("closing"),
+        F.max("reported").alias("reported"),
+    )
+    # One row per calendar month from here on: drop what follows the last report, and fill months without any.
+    final = F.max(F.when(F.col("reported"), F.col("month"))).over(Window.partitionBy())
+    kept = sums.withColumn("final", final).filter(F.col("month") <= F.col("final"))
+    until = F.coalesce(F.add_months(F.lead("month").over(Window.orderBy("month")), -1), F.col("month"))
+    months = kept.withColumn("until", until).withColumn("m", F.explode(F.expr("sequence(month, until, interval 1 month)")))
+    value = lambda c: F.when(F.col("m") == F.col("month"), F.col(c)).otherwise(0.0).alias(c)
+    return months.select(F.col("m").alias("month"), *[value(c) for c in ["opening", *causes, "closing"]])
 
 
 def loss_severity(book: Book) -> DataFrame:
@@ -243,22 +297,15 @@ def top_servicers_by_balance(book: Book, k: int = 10) -> DataFrame:
 
 def modification_redefault(book: Book) -> DataFrame:
     """Modified loans per vintage and those seriously delinquent within 12 months."""
-    mod = F.col("_mod")
     per_month = book.monthly.groupBy(*MONTHLY_LOAN, "month").agg(
-        F.max(((F.col("modTLoss") != 0) | (F.col("modCLoss") != 0) | (F.col("stepMod") == "Y")).cast("int")).alias("_mod"),
+        F.max(is_modification().cast("int")).alias("_mod"),
         F.max(((F.col("dq") >= 3) | (F.col("reo") == "Y")).cast("int")).alias("_serious"),
     )
-    first = per_month.filter(mod == 1).groupBy(*MONTHLY_LOAN).agg(F.min("month").alias("first_mod"))
-    window = (F.col("month") > F.col("first_mod")) & (F.col("month") <= F.add_months("first_mod", 12))
-    redef = (
-        per_month.filter(F.col("_serious") == 1)
-        .join(first, MONTHLY_LOAN, "inner")
-        .filter(window)
-        .select(*MONTHLY_LOAN)
-        .distinct()
-        .withColumn("redefault", F.lit(1))
-    )
-    loans = first.join(redef, MONTHLY_LOAN, "left").join(book.multiplicity("vintage"), LOAN, "inner")
+    first = F.min(F.when(F.col("_mod") == 1, F.col("month"))).over(Window.partitionBy(*MONTHLY_LOAN))
+    within = (F.col("month") > F.col("first_mod")) & (F.col("month") <= F.add_months("first_mod", 12))
+    modified = per_month.withColumn("first_mod", first).filter(F.col("first_mod").isNotNull())
+    redefault = F.max((within & (F.col("_serious") == 1)).cast("int")).alias("redefault")
+    loans = modified.groupBy(*MONTHLY_LOAN).agg(redefault).join(book.multiplicity("vintage"), LOAN, "inner")
     agg = loans.groupBy("vintage").agg(
         F.sum("mult").cast("bigint").alias("n_modified"),
         F.sum(F.when(F.col("redefault") == 1, F.col("mult")).otherwise(0)).cast("bigint").alias("n_redefault"),

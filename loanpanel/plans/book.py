@@ -24,7 +24,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanpanel.functions.loan import FAILED_MONTH, loan_bucket, standard_flag
+from loanpanel.functions.loan import age_from_first_pay
 from loanpanel.operators import history as H
 from loanpanel.plans.feed import Feed
 from loanpanel.plans.loan_table import loan_table
@@ -64,6 +64,13 @@ class Book:
     def loan_table(self) -> DataFrame:
         return loan_table(self.static, self.monthly, self.feed.orig, self.feed.perf)
 
+    def history_rows(self) -> DataFrame:
+        """The loan table's history, one row per loan row and element."""
+        rows = self.static.select(*LOAN, "fileStatic", "fpDt").join(H.numbered_history(self.monthly, MONTHLY_LOAN), LOAN)
+        at = H.HISTORY_FIELDS.index("eLtv")
+        age = age_from_first_pay(F.col("fpDt"), F.col("month")).alias("ageFpDt")
+        return rows.select("lnId", "fileStatic", "fileMonthly", "pos", *H.HISTORY_FIELDS[:at], age, *H.HISTORY_FIELDS[at:])
+
     # -- grains --------------------------------------------------------------
     @cached_property
     def loans(self) -> DataFrame:

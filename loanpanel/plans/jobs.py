@@ -342,10 +342,8 @@ def stored_loan_table(spark: SparkSession, root: str, path: str | None = None, a
 
 
 def unnest_history(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    t = Book(feed(spark, root, as_of)).loan_table()
-    return t.select("lnId", "fileStatic", "fileMonthly", F.posexplode("monthly").alias("p", "e")).select(
-        "lnId", "fileStatic", "fileMonthly", (F.col("p") + 1).cast("int").alias("pos"), "e.*"
-    )
+    """The loan table's history as flat rows, built without the nested table."""
+    return Book(feed(spark, root, as_of)).history_rows()
 
 
 def data_dictionary(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -422,6 +420,10 @@ def balance_runoff(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Da
     return P.balance_runoff(_book(spark, root, as_of))
 
 
+def balance_rollforward(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return P.balance_rollforward(_book(spark, root, as_of))
+
+
 def top_servicers_by_balance(spark: SparkSession, root: str, k: int = TOP_K, as_of: dt.date = AS_OF) -> DataFrame:
     return P.top_servicers_by_balance(_book(spark, root, as_of), k)
 

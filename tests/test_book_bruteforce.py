@@ -181,3 +181,71 @@ def test_forecast_rows_sum_to_one(book):
     assert len(got) == 12 * 7
     for step in range(1, 13):
         assert math.isclose(sum(g.share for g in got if g.step == step), 1.0, rel_tol=1e-9)
+
+
+def test_balance_rollforward(book, rows):
+    want = defaultdict(lambda: defaultdict(float))
+    balances = [{m: (max(e.upb, 0.0), e.upb != -1, e.zb) for m, e in reports(r).items()} for r in rows]
+    month, last = min(m for b in balances for m in b), max(m for b in balances for m in b)
+    before = dt.date(month.year - 1, 12, 1) if month.month == 1 else dt.date(month.year, month.month - 1, 1)
+    while month <= last:
+        sums = want[month]
+        for b in balances:
+            old, was_known, _ = b.get(before, (0.0, False, None))
+            new, known, zb = b.get(month, (0.0, False, None))
+            sums["opening"] += old
+            sums["closing"] += new
+            if b and month == min(b):
+                sums["added"] += new
+            elif not (was_known and known):
+                sums["gaps"] += new - old
+            else:
+                sums["paid_off" if zb == "01" else "removed" if zb in ("02", "03", "09", "15", "96") else "principal"] += old - new
+        before, month = month, next_month(month)
+    got = {g.month: g.asDict() for g in P.balance_rollforward(book).collect()}
+    assert set(got) == set(want)
+    for m, g in got.items():
+        for c in ("opening", "added", "gaps", "paid_off", "removed", "principal", "closing"):
+            assert math.isclose(g[c], want[m][c], rel_tol=1e-9, abs_tol=1e-3), (m, c)
+
+
+def test_prepayment_speed(book, rows):
+    active, prepaid = defaultdict(float), defaultdict(float)
+    for r in rows:
+        for m, e in reports(r).items():
+            if e.zb == "00" and e.upb > 0:
+                active[next_month(m)] += e.upb
+            if e.zb == "01" and r.zbUpb != -1:
+                prepaid[m] += r.zbUpb
+    got = {g.month: (g.active_upb, g.prepaid_upb, g.smm) for g in P.prepayment_speed(book).collect()}
+    assert set(got) == set(active)
+    for m, (a, p, smm) in got.items():
+        assert math.isclose(a, active[m], rel_tol=1e-9) and math.isclose(p, prepaid[m], rel_tol=1e-9)
+        assert math.isclose(smm, prepaid[m] / active[m], rel_tol=1e-9)
+
+
+def test_modification_redefault(book, rows):
+    want = defaultdict(lambda: [0, 0])
+    for r in rows:
+        if r.mod:
+            first = min(e.modMonth for e in r.mod)
+            limit = dt.date(first.year + 1, first.month, 1)
+            want[r.vintage][0] += 1
+            want[r.vintage][1] += any(first < e.month <= limit and (e.dq >= 3 or e.reo == "Y") for e in r.monthly)
+    assert {g.vintage: [g.n_modified, g.n_redefault] for g in P.modification_redefault(book).collect()} == dict(want)
+
+
+def test_loss_severity(book, rows):
+    want = defaultdict(lambda: [0, 0.0, 0.0])
+    for r in rows:
+        if r.fclMonth != FAILED:
+            for i, x in enumerate((1, r.zbUpb, r.fclLoss)):
+                want[r.vintage][i] += x
+    got = {g.vintage: [g.n_foreclosed, g.total_zbupb, g.total_loss] for g in P.loss_severity(book).collect()}
+    assert set(got) == set(want)
+    assert all(math.isclose(a, b, rel_tol=1e-9) for v in got for a, b in zip(got[v], want[v], strict=True))
+
+
+def test_history_rows_equal_the_nested_history(book, rows):
+    want = sorted(repr((r.lnId, r.fileStatic, r.fileMonthly, i, *e)) for r in rows for i, e in enumerate(r.monthly, 1))
+    assert sorted(repr(tuple(g)) for g in book.history_rows().collect()) == want

@@ -143,3 +143,36 @@ def test_book_counts_each_loan_row(feed):
     book = Book(feed, folders=["/feeds/t/std/"])
     got = {r.vintage: (r.n_loans, r.n_ever_90) for r in P.ever_delinquent_by_vintage(book).collect()}
     assert got == {"2010Q1": (1, 0), "2010Q2": (1, 0), "1970Q1": (1, 0)}
+
+
+def test_field_reports(feed):
+    from loanpanel.operators import validate as V
+
+    def found(report, condition, *columns, layout=feed.orig, scanned=feed.scanned_static):
+        return sorted(tuple(r[c] for c in ("line_no", "field", *columns)) for r in report(scanned, layout, feed.as_of).filter(condition).collect())
+
+    assert found(V.typed_columns, "not parses", "text") == [(3, "fpDt", "201013")]
+    assert found(V.check_numeric_range, "not in_range", "value") == [(2, "cltv", 999.0), (2, "dti", 999.0), (2, "fico", 9999.0), (2, "ltv", 999.0)]
+    assert found(V.check_date_range, "line_no = 1", "value", "in_range") == [(1, "fpDt", d(2010, 3), True), (1, "matDt", d(2040, 2), True)]
+    assert found(V.check_levels, "not legal", "text") == [(2, "firstTime", "9"), (3, "zip", "09000")]
+    assert found(V.fill_defaults, "field = 'msaD'", "value") == [(2, "msaD", "00000")]
+    assert [(n, f) for n, f, _ in found(V.fill_missing, "true", "value")] == [
+        (2, "cltv"), (2, "dti"), (2, "fico"), (2, "firstTime"), (2, "ltv"), (3, "fpDt"), (3, "zip"),
+    ]
+    flags = {r.line_no: (r.qa, r.n_failed) for r in V.row_qa_flags(feed.static, feed.orig).collect()}
+    assert flags[1][1] == 0 and flags[3] == (":fpDt:zip:", 2) and flags[2][1] == 6
+
+
+def test_joins_and_counts(feed):
+    from loanpanel.operators import feed_checks as C
+    from loanpanel.sources import lines
+
+    joined = sorted((r.line_no, r.lnId, r.n_months) for r in C.join_static_history(feed.static, feed.monthly).collect())
+    assert joined == [(i, f"F10Q1000000{i}", 3) for i in (1, 2, 3)]
+    assert [r.lnId for r in C.loans_without_history(feed.static, feed.monthly).collect()] == ["F10Q10000004"]
+    assert [(r.lnId, r.n_rows) for r in C.history_without_loans(feed.static, feed.monthly).collect()] == [("F10Q10000005", 1)]
+    malformed = lines.malformed(feed.orig_lines, feed.orig)
+    (row,) = C.loan_count_reconciliation(feed.manifest, feed.static, feed.monthly, malformed).collect()
+    assert tuple(row)[2:] == (4, 4, 4, 3, 1, 1, 0)
+    after = C.rows_after_payoff(feed.monthly).collect()
+    assert after == []
