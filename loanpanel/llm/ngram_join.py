@@ -34,6 +34,9 @@ TEST_BITS = 2
 #: Fragments for each frequency class of the global order; more of them make the counted pieces smaller.
 CUTS = 4
 
+#: Bits that stand for document ids, to leave texts where they are if they have no partner; 8 MB at any corpus size.
+MARKS = 1 << 26
+
 _KEY = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -92,6 +95,21 @@ def _possible(measured: DataFrame, percent: int) -> DataFrame:
     return sets.join(alone, "key", "left").where(100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("n")).select("key", "doc_id")
 
 
+def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """`docs` without most rows whose doc_id is not in `ids`; a few of those stay, and all others do.
+
+    Every id sets one of `MARKS` bits by its hash. The bits take the same room
+    however many ids there are, so every task can have them.
+    """
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)) + 1
+    bits = ids.groupBy(F.bitmap_bucket_number(mark).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bits"))
+    at = F.bitmap_bit_position(mark)
+    byte = F.conv(F.hex(F.substring(F.col("bits"), F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.expr("shiftright(byte, cast(at % 8 as int)) & 1") == 1
+    joined = docs.withColumn("bucket", F.bitmap_bucket_number(mark)).join(F.broadcast(bits), "bucket")
+    return joined.withColumns({"at": at, "byte": byte}).where(is_set).select("doc_id", "text")
+
+
 def _segments(sets: DataFrame, percent: int) -> DataFrame:
     """Each set's n-grams that other sets have too, one row for each fragment of the global order.
 
@@ -148,8 +166,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     measured = stored(docs.select("doc_id", ngram_sets(F.col("text"), width, True).alias("s")).select("doc_id", "s.*"), "ngram-sets")
     possible = stored(_possible(measured, percent), "possible-sets")
-    texts = docs.join(possible.select("doc_id").distinct(), "doc_id", "left_semi")
-    full = texts.select(ngram_sets(F.col("text"), width, False).alias("s")).select("s.*").where("n > 0").dropDuplicates(["key"])
+    texts = _marked(docs.where("doc_id is not null"), possible.where("doc_id is not null"))
+    sets = texts.select(ngram_sets(F.col("text"), width, False).alias("s")).select("s.*")
+    full = sets.join(possible.where("doc_id is not null").select("key"), "key", "left_semi").dropDuplicates(["key"])
     segments = stored(_segments(stored(full, "full-sets"), percent), "segments")
 
     # A similar pair shares one of its first n-grams; what comes later cannot be the first.
