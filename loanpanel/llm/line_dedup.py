@@ -1,6 +1,7 @@
 """Repeated lines across a corpus, found even if a few characters differ.
 
-Two lines within `EDITS` edits agree in at least one of `EDITS + 1` segments, as
+Short lines, such as menus and notices, are repeated if they are equal. For
+longer ones a few edits do not matter. Two lines within `EDITS` edits agree in at least one of `EDITS + 1` segments, as
 each edit damages one segment at most. Every line is therefore indexed by its
 segments and looked up by the substrings that could be such a segment of a
 line of its own length or slightly less. A small signature of character pairs
@@ -26,7 +27,7 @@ from loanpanel.plans.sinks import stored
 
 #: Most inserted, deleted or replaced bytes between two lines that count as one.
 EDITS = 2
-#: Shorter lines, in bytes, repeat by chance and are left alone.
+#: Shorter lines, in bytes, must be equal: a few edits can make another line of them.
 SHORTEST = 40
 
 _BASE = 0x5851F42D4C957F2D
@@ -42,23 +43,23 @@ def _lines(texts: pa.Array) -> tuple[w.Words, np.ndarray]:
     return lines, lines.end - lines.start >= SHORTEST
 
 
-def long_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_lines, lines) with the number in its text and the hash of every long line; empty lines are not counted."""
+def all_lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_lines, lines) with the number in its text, hash and size of every line; empty lines are not counted."""
 
     @F.arrow_udf("struct<n_lines: long, lines: array<struct<line_no: int, line: long, size: int>>>")
     def found(texts: pa.Array) -> pa.Array:
         counts, numbers, hashes, sizes, first = [], [], [], [], [np.zeros(1, np.int64)]
         for part in w.pieces_of(texts):
-            lines, long = _lines(part)
+            lines, _ = _lines(part)
             raw, offsets = w.text_bytes(part)
             breaks = np.flatnonzero(raw == 0x0A)
             text_of = np.repeat(np.arange(len(part)), np.diff(lines.first))
             number = np.searchsorted(breaks, lines.start) - np.searchsorted(breaks, offsets[text_of])
             counts.append(np.diff(lines.first))
-            numbers.append(number[long])
-            hashes.append(lines.hash[long])
-            sizes.append((lines.end - lines.start)[long])
-            first.append(w.sum_by_text(long, lines.first))
+            numbers.append(number)
+            hashes.append(lines.hash)
+            sizes.append(lines.end - lines.start)
+            first.append(counts[-1])
         join = lambda parts, kind: pa.array(np.concatenate([*parts, np.zeros(0, np.int64)]).astype(kind))
         rows = pa.StructArray.from_arrays([join(numbers, np.int32), pa.array(np.concatenate([*hashes, np.zeros(0, np.uint64)]).view(np.int64)), join(sizes, np.int32)], ["line_no", "line", "size"])
         at = pa.array(np.cumsum(np.concatenate(first)), pa.int32())
@@ -209,14 +210,14 @@ def line_classes(docs: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, n_lines, n_repeated, repeated_bytes, repeated) for each row of `docs` (doc_id, text).
 
-    A line of at least `SHORTEST` bytes is repeated if an equal or similar line
-    stands before it, in order of document id and line. `repeated` lists such
-    lines by their number in the text, from 0. Null and empty texts have no
-    lines. Ids should be distinct: rows that share an id count as copies of
+    A line is repeated if an equal line stands before it, in order of document
+    id and line, or a similar one if both have at least `SHORTEST` bytes.
+    `repeated` lists such lines by their number in the text, from 0. Null and
+    empty texts have no lines. Ids should be distinct: rows that share an id count as copies of
     one document, and rows without an id come first.
     """
     docs = docs.select("doc_id", "text")
-    found = stored(long_lines(docs), "long-lines")
+    found = stored(all_lines(docs), "lines")
     lines = found.select("doc_id", F.explode("lines").alias("l")).select("doc_id", "l.*")
     classed = lines.join(line_classes(docs), "line", "left").select("doc_id", "line_no", "size", F.coalesce("root", "line").alias("class"))
     place = F.struct("doc_id", "line_no")
@@ -228,6 +229,20 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return joined.select("f.doc_id", "n_lines", F.size(numbers).cast("long").alias("n_repeated"), F.coalesce("bytes", F.lit(0)).alias("repeated_bytes"), numbers.alias("repeated"))
 
 
+def _without(text: Column, numbers: Column) -> Column:
+    """The text without the lines of these numbers; where `numbers` is null, the text as it is."""
+
+    @F.arrow_udf("string")
+    def without(texts: pa.Array, gone: pa.Array) -> pa.Array:
+        out = []
+        for t, n in zip(texts.to_pylist(), gone.to_pylist(), strict=True):
+            left_out = set(n or ())
+            out.append("\n".join(x for i, x in enumerate(t.split("\n")) if i not in left_out) if left_out else t)
+        return pa.array(out, pa.string())
+
+    return without.asNondeterministic()(text, numbers)
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """`docs` with repeated lines taken out of `text`, and without rows of which nothing is left.
 
@@ -235,10 +250,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     repeated = repeated_lines(docs).where("n_repeated > 0").select(F.col("doc_id").alias("repeated in"), "repeated").dropDuplicates(["repeated in"])
     joined = docs.join(repeated, F.col("doc_id").eqNullSafe(F.col("repeated in")), "left")
-    lines = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("repeated", i))
     changed = F.col("repeated").isNotNull()
-    text = F.when(changed, F.array_join(lines, "\n")).otherwise(F.col("text"))
-    out = joined.withColumn("text", text).where(~changed | F.col("text").rlike(r"\S"))
+    out = joined.withColumn("text", _without(F.col("text"), F.col("repeated"))).where(~changed | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
     return out.select([F.col(f"`{c}`") for c in docs.columns])

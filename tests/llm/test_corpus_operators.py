@@ -96,8 +96,8 @@ def test_repeated_lines_match_all_pairs(spark):
         text = "\n".join([*lines, "short", "".join(rng.choice("klmnop") for _ in range(50))])
         rows.append((doc, text, len(text)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
-    places = [(d, i, x.encode()) for d, t, _ in rows for i, x in enumerate((t or "").split("\n")) if len(x.encode()) >= 40]
-    first = grouped(sorted(places), lambda a, b: _plain(a[2], b[2]) <= 2)
+    places = [(d, i, x.encode()) for d, t, _ in rows for i, x in enumerate((t or "").split("\n")) if x]
+    first = grouped(sorted(places), lambda a, b: a[2] == b[2] or min(len(a[2]), len(b[2])) >= 40 and _plain(a[2], b[2]) <= 2)
     want = {d: [] for d, _, _ in rows}
     for place, top in sorted(first.items()):
         if place != top:
@@ -109,6 +109,13 @@ def test_repeated_lines_match_all_pairs(spark):
         assert (left[d].text, left[d].n_chars) == (kept, len(kept) if want[d] else n)
 
 
+def test_short_lines_are_repeated_if_they_are_equal(spark):
+    texts = ["Home | About\n\nfirst text", "Home | About\nsecond text\nHome | About", "Home | about\n\nthird text\n}", "Home | About\n}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: (r.n_lines, r.repeated_bytes, r.repeated) for r in line_dedup.repeated_lines(docs).collect()} == {0: (2, 0, []), 1: (3, 24, [0, 2]), 2: (3, 0, []), 3: (2, 13, [0, 1])}
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == {0: texts[0], 1: "second text", 2: texts[2]}
+
+
 def test_archives_give_back_every_page(spark):
     big = "WARC/1.1\r\n\r\n<é日>" * 4000
     pages = [(1, "http://x/\r\nWARC", big), (3, None, big), (2, "u", big), (4, "u", "short"), (5, "u", "short"), (6, None, None), (7, "u", "x" * 16_384)]
