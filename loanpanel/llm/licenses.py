@@ -5,7 +5,8 @@ text. Every template's words are ordered by how rare they are in the corpus,
 counted over all of it. A block that holds at least the threshold's share of a
 template must hold one of the template's rarest words, so only blocks around
 such words are looked at, and of those only blocks with enough words left.
-Templates are a short fixed list and travel with the tasks.
+A block must also name the license: notices of different licenses often differ
+in a word or two. Templates are a short fixed list and travel with the tasks.
 """
 
 from __future__ import annotations
@@ -22,19 +23,26 @@ from loanpanel.llm import words as w
 #: Phrases that name a license by themselves, and its label.
 PHRASES = (("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc"))
 
-#: Notices and first sentences of common licenses, and their labels.
+_GNU = ("gnu general public", "gnu public", "gnu gpl", "gnu license", "the general public license", "the gpl")
+_VERSION_2 = ("version 2", "v 2", "v2", "license 2", "apache 2", "mpl 2")
+_VERSION_3 = ("version 3", "v 3", "v3", "license 3", "gpl 3", "public 3")
+
+#: Notices and first sentences of common licenses, their labels, and what names the license in them.
+#: Licenses borrow each other's wording, so a block must also hold one phrase of each group of names.
 TEMPLATES = (
-    ("released under the mit license", "mit"),
-    ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "mit"),
-    ("licensed under the apache license version 2 0", "apache-2"),
-    ("you may not use this file except in compliance with the license you may obtain a copy of the license at http www apache org licenses", "apache-2"),
-    ("this work is licensed under the gnu general public license version 3", "gpl-3"),
-    ("this program is free software you can redistribute it and or modify it under the terms of the gnu general public license", "gpl"),
-    ("redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "bsd"),
-    ("this source code form is subject to the terms of the mozilla public license v 2 0", "mpl-2"),
-    ("licensed under cc by nc 4 0", "cc-by-nc"),
-    ("this work is licensed under a creative commons attribution 4 0 international license", "cc-by"),
+    ("released under the mit license", "mit", (("mit license", "mit licence", "under mit", "under the mit", "and mit", "and the mit", "or mit", "or the mit"),)),
+    ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "mit", (("software and associated", "associated documentation files"),)),
+    ("licensed under the apache license version 2 0", "apache-2", (("apache",), _VERSION_2)),
+    ("you may not use this file except in compliance with the license you may obtain a copy of the license at http www apache org licenses", "apache-2", (("apache org", "apache license", "at apache"),)),
+    ("this work is licensed under the gnu general public license version 3", "gpl-3", (_GNU, _VERSION_3)),
+    ("this program is free software you can redistribute it and or modify it under the terms of the gnu general public license", "gpl", (_GNU,)),
+    ("redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "bsd", (("redistribution", "redistributions"), ("binary",))),
+    ("this source code form is subject to the terms of the mozilla public license v 2 0", "mpl-2", (("mozilla", "mpl"), _VERSION_2)),
+    ("licensed under cc by nc 4 0", "cc-by-nc", (("by nc", "nc by", "sa nc", "nd nc"),)),
+    ("this work is licensed under a creative commons attribution 4 0 international license", "cc-by", (("commons attribution", "creative attribution", "cc attribution", "commons by", "cc by"),)),
 )
+#: Words that make another license of a name they follow, as in Attribution-NonCommercial.
+RESTRICTIONS = {"cc-by": ("noncommercial", "non", "nc", "sharealike", "share", "sa", "noderivatives", "noderivs", "no", "nd")}
 #: Share of a template's distinct words that a block must contain, in hundredths.
 CONTAINED = 80
 
@@ -45,11 +53,16 @@ _FOUND = pa.struct(
 
 
 class Template(NamedTuple):
-    """Distinct words of a notice, rarest first, and how many words the notice has in all."""
+    """Distinct words of a notice, rarest first, how many words the notice has in all, and its names.
+
+    Names are groups of phrases; none of the words `not_before` may follow one.
+    """
 
     label: str
     hashes: np.ndarray
     n_words: int
+    names: list[list[np.ndarray]]
+    not_before: np.ndarray
 
 
 def _hashes(text: str) -> np.ndarray:
@@ -58,7 +71,7 @@ def _hashes(text: str) -> np.ndarray:
 
 def word_frequencies(docs: DataFrame, text: str = "text") -> dict[int, int]:
     """How often each word of the templates and phrases stands in the whole corpus, by the word's hash."""
-    wanted = np.unique(np.concatenate([_hashes(t) for t, _ in (*PHRASES, *TEMPLATES)]))
+    wanted = np.unique(np.concatenate([_hashes(t) for t, *_ in (*PHRASES, *TEMPLATES)]))
 
     def count(batches):
         total = np.zeros(len(wanted), np.int64)
@@ -88,15 +101,15 @@ def _place(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
 def rarest_first(frequency: dict[int, int]) -> list[Template]:
     """The templates with their distinct words in global order: by frequency, then by hash."""
     out = []
-    for text, label in TEMPLATES:
+    for text, label, names in TEMPLATES:
         hashes = _hashes(text)
         ordered = sorted(set(hashes.tolist()), key=lambda h: (frequency.get(h, 0), h))
-        out.append(Template(label, np.array(ordered, np.uint64), len(hashes)))
+        out.append(Template(label, np.array(ordered, np.uint64), len(hashes), [[_hashes(p) for p in group] for group in names], _hashes(" ".join(RESTRICTIONS.get(label, ())))))
     return out
 
 
 def matching_blocks(words: w.Words, text_of: np.ndarray, template: Template) -> tuple[np.ndarray, np.ndarray]:
-    """Texts with a block that contains enough of the template, and the share contained.
+    """Texts with a block that contains enough of the template and its names, and the share contained.
 
     Blocks are as long as two templates and start every template's length, so
     each place where a template can stand is whole in one of them.
@@ -119,11 +132,27 @@ def matching_blocks(words: w.Words, text_of: np.ndarray, template: Template) ->
     inside = start[:, None] + np.arange(2 * step)
     held = np.where(inside < end[:, None], order[np.minimum(inside, len(order) - 1)], size) if len(start) else np.full((0, 2 * step), size)
     possible = size - held.min(axis=1, initial=size) >= enough  # positional filter: words from the rarest one held to the last
-    held, text = held[possible], text[possible]
+    held, text, start, end = held[possible], text[possible], start[possible], end[possible]
     has = np.zeros((len(held), size + 1), bool)
     np.put_along_axis(has, held, True, axis=1)
     n = has[:, :size].sum(axis=1)
-    return text[n >= enough], n[n >= enough] / size
+    match = np.flatnonzero(n >= enough)
+    match = match[_named(words, text_of, template, start[match], end[match])]
+    return text[match], n[match] / size
+
+
+def _named(words: w.Words, text_of: np.ndarray, template: Template, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which blocks hold a phrase of each group of the template's names."""
+    named = np.ones(len(start), bool)
+    for group in template.names if len(start) else ():
+        held = np.zeros(len(start), bool)
+        for phrase in group:
+            at = phrase_places(words, text_of, phrase, {})
+            after = np.minimum(at + len(phrase), len(words.hash) - 1)
+            at = at[~(np.isin(words.hash[after], template.not_before) & (text_of[after] == text_of[at]))]
+            held |= np.searchsorted(at, end - len(phrase), "right") > np.searchsorted(at, start)
+        named &= held
+    return named
 
 
 def phrase_places(words: w.Words, text_of: np.ndarray, phrase: np.ndarray, frequency: dict[int, int]) -> np.ndarray:

@@ -138,6 +138,40 @@ def test_license_phrases_and_notices(spark):
     assert 0.8 <= found[4].score < 1 and found[2].score == 1 and found[6].score == 0
 
 
+def test_notices_of_neighbouring_licenses_are_told_apart(spark):
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} License"
+    compliance = "You may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.{}"
+    granted = "Permission is hereby granted, free of charge, to any person {} documentation"
+    notices = {
+        "Released under the BSD license": [],
+        "Released under MIT license": ["mit"],
+        granted.format("or organization obtaining a copy of the software and accompanying") + " covered by this license": [],
+        granted.format("obtaining a copy of this software and associated") + " files": ["mit"],
+        "Licensed under the Mozilla Public License, version 2.0": [],
+        "Licensed under the Apache License, Version 1.0": [],
+        "Licensed under the Apache License 2.0": ["apache-2"],
+        compliance.format("mozilla.org/MPL/"): [],
+        compliance.format("apache.org/licenses/LICENSE-2.0"): ["apache-2"],
+        "This work is licensed under the GNU General Public License version 2": [],
+        "This work is licensed under the GNU Lesser General Public License version 3": [],
+        "This work is licensed under the GNU GPL license, version 3": ["gpl-3"],
+        gnu.format("library", "Lesser General Public"): [],
+        gnu.format("program", "Affero General Public"): [],
+        gnu.format("program", "General Public"): ["gpl"],
+        "This Source Code Form is subject to the terms of the Eclipse Public License, v. 2.0": [],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": ["mpl-2"],
+        "Licensed under CC BY 4.0": [],
+        "Licensed under CC BY-SA 4.0": [],
+        "Licensed under CC BY-NC 4.0": ["cc-by-nc"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": [],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": [],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License. Non-commercial use is welcome too": ["cc-by"],
+    }
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    found = docs.select("text", licenses.scan(F.col("text"), licenses.word_frequencies(docs)).alias("f")).collect()
+    assert {r.text: r.f.labels for r in found} == notices
+
+
 def test_tokens_are_added_to_any_table(spark):
     docs = spark.createDataFrame([(1, None, "x"), (2, "", "y"), (2, "a b", "z")], "doc_id long, text string, n_tokens string")
     rows = byte_bpe.with_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)).collect()
