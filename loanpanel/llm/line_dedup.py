@@ -6,9 +6,9 @@ each edit damages one segment at most. Every line is therefore indexed by its
 segments and looked up by the substrings that could be such a segment of a
 line of its own length or slightly less. A small signature of character pairs
 rules out most false candidates where they meet; the rest is decided by a
-banded edit distance. Lines are compared with one line of each meeting first,
-then only if they are not connected yet, so many versions of one line do not
-make all their pairs.
+banded edit distance. Lines are compared with the earliest line of each meeting
+first. Only those that no earlier line is known for are then compared with the
+others, so many versions of one line do not make all their pairs.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanpanel.llm import words as w
-from loanpanel.llm.components import components
 from loanpanel.llm.edit_distance import within_edits
 from loanpanel.plans.sinks import stored
 
@@ -187,24 +186,27 @@ def _alike(a: str, b: str) -> Column:
     return F.bit_count(F.col(f"{a}.signature").bitwiseXOR(F.col(f"{b}.signature"))) <= 4 * EDITS
 
 
-def line_classes(docs: DataFrame) -> DataFrame:
-    """(line, root): lines that edits connect share a root. Lines without a similar one are not listed."""
+def after_similar(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """(line) for long lines with a similar one before their first place; `firsts` has the first place of each line."""
     met = stored(meetings(docs), "line-meetings")
     texts = stored(_line_texts(docs, met.select("line").distinct()), "line-texts")
+    placed = stored(met.join(firsts.select("line", "first"), "line"), "placed-lines")
 
     def verified(joined: DataFrame) -> DataFrame:
-        pairs = joined.select(F.least("x.line", "y.line").alias("a"), F.greatest("x.line", "y.line").alias("b")).distinct()
+        """Of joined lines `x` and `y`, the later ones of similar pairs."""
+        x_later = F.col("x.first") > F.col("y.first")
+        pairs = joined.select(F.when(x_later, F.col("x.line")).otherwise(F.col("y.line")).alias("a"), F.when(x_later, F.col("y.line")).otherwise(F.col("x.line")).alias("b")).distinct()
         side = lambda end: texts.select(F.col("line").alias(end), F.col("content").alias(f"text {end}"))
-        return pairs.join(side("a"), "a").join(side("b"), "b").where(_within(F.col("text a"), F.col("text b"))).select("a", "b")
+        return pairs.join(side("a"), "a").join(side("b"), "b").where(_within(F.col("text a"), F.col("text b"))).select(F.col("a").alias("line")).distinct()
 
-    centre = met.where("indexed").groupBy("key").agg(F.min(F.struct("line", "signature")).alias("c")).select("key", "c.*")
+    centre = placed.where("indexed").groupBy("key").agg(F.min(F.struct("first", "line", "signature")).alias("c")).select("key", "c.*")
     same_key = F.col("x.key") == F.col("y.key")
-    links = stored(verified(met.alias("x").join(centre.alias("y"), same_key & (F.col("x.line") != F.col("y.line")) & _alike("x", "y"))), "first-links")
-    roots = components(links).withColumnRenamed("node", "line")
-    placed = stored(met.join(roots, "line", "left").withColumn("root", F.coalesce("root", "line")), "placed-lines")
-    apart = same_key & (F.col("x.root") != F.col("y.root")) & _alike("x", "y")
-    more = verified(placed.where("indexed").alias("x").join(placed.alias("y"), apart))
-    return components(links.unionByName(more)).withColumnRenamed("node", "line")
+    apart = same_key & (F.col("x.first") != F.col("y.first")) & _alike("x", "y")
+    known = stored(verified(placed.alias("x").join(centre.alias("y"), apart)), "later-lines")
+    others = stored(placed.join(centre.select("key", F.col("line").alias("centre")), "key").where("line != centre").drop("centre"), "other-lines")
+    before = same_key & (F.col("x.first") > F.col("y.first")) & (F.col("x.indexed") | F.col("y.indexed")) & _alike("x", "y")
+    more = verified(others.join(known, "line", "left_anti").alias("x").join(others.alias("y"), before))
+    return known.unionByName(more)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -219,10 +221,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     found = stored(all_lines(docs), "lines")
     lines = found.select("doc_id", F.explode("lines").alias("l")).select("doc_id", "l.*")
-    classed = lines.join(line_classes(docs), "line", "left").select("doc_id", "line_no", "size", F.coalesce("root", "line").alias("class"))
     place = F.struct("doc_id", "line_no")
-    firsts = classed.groupBy("class").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("class", "first")
-    later = classed.join(firsts, "class").where(place != F.col("first")).select("doc_id", "line_no", "size").distinct()
+    firsts = lines.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    firsts = stored(firsts.select("line", "first", (F.col("first") != F.col("last")).alias("again")), "first-places")
+    similar = after_similar(docs, firsts).withColumn("similar", F.lit(True))
+    marked = firsts.join(similar, "line", "left").where("again or similar")
+    later = lines.join(marked, "line").where(F.col("similar").isNotNull() | (place != F.col("first"))).select("doc_id", "line_no", "size").distinct()
     by_doc = later.groupBy("doc_id").agg(F.sum("size").alias("bytes"), F.array_sort(F.collect_list("line_no")).alias("numbers"))
     joined = found.alias("f").join(by_doc.alias("r"), F.col("f.doc_id").eqNullSafe(F.col("r.doc_id")), "left")
     numbers = F.coalesce("numbers", F.array().cast("array<int>"))

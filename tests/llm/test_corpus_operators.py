@@ -97,11 +97,11 @@ def test_repeated_lines_match_all_pairs(spark):
         rows.append((doc, text, len(text)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
     places = [(d, i, x.encode()) for d, t, _ in rows for i, x in enumerate((t or "").split("\n")) if x]
-    first = grouped(sorted(places), lambda a, b: a[2] == b[2] or min(len(a[2]), len(b[2])) >= 40 and _plain(a[2], b[2]) <= 2)
+    alike = lambda a, b: a == b or min(len(a), len(b)) >= 40 and _plain(a, b) <= 2
     want = {d: [] for d, _, _ in rows}
-    for place, top in sorted(first.items()):
-        if place != top:
-            want[place[0]].append(place[1])
+    for k, (d, i, line) in enumerate(sorted(places)):
+        if any(alike(line, x) for _, _, x in sorted(places)[:k]):
+            want[d].append(i)
     assert {r.doc_id: r.repeated for r in line_dedup.repeated_lines(docs).collect()} == want
     left = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs).collect()}
     for d, t, n in rows:
@@ -116,6 +116,12 @@ def test_short_lines_are_repeated_if_they_are_equal(spark):
     assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == {0: texts[0], 1: "second text", 2: texts[2]}
 
 
+def test_lines_are_repeated_only_after_a_similar_one(spark):
+    start = "Entry of the daily register, number "
+    docs = spark.createDataFrame([(i, start + n) for i, n in enumerate(("0000", "1111", "0011", "2222", "2211", "0000"))], "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.repeated_lines(docs).where("n_repeated > 0").collect()} == {2, 4, 5}
+
+
 def test_archives_give_back_every_page(spark):
     big = "WARC/1.1\r\n\r\n<é日>" * 4000
     pages = [(1, "http://x/\r\nWARC", big), (3, None, big), (2, "u", big), (4, "u", "short"), (5, "u", "short"), (6, None, None), (7, "u", "x" * 16_384)]
