@@ -169,10 +169,36 @@ def contaminated(found: str) -> Column:
     return (n_hit > 0) & (SHARE * n_hit >= F.col(f"{found}.n_words"))
 
 
+def without_passages(text: Column, spans: Column) -> Column:
+    """The text without these spans of words; what stands between other words stays."""
+
+    @F.arrow_udf("string")
+    def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        out = texts.to_pylist()
+        for i, own in enumerate(spans.to_pylist()):
+            if own:
+                words = w.find_words(*w.text_bytes(texts.slice(i, 1)), w.LETTERS_AND_DIGITS)
+                raw, left, at = out[i].encode(), [], 0
+                for span in own:
+                    left.append(raw[at : words.start[span["first"]]])
+                    at = words.end[span["last"]]
+                out[i] = b"".join([*left, raw[at:]]).decode()
+        return pa.array(out, pa.string())
+
+    return without.asNondeterministic()(text, spans)
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of `docs` that hold no benchmark passage, or too little of one to count, with all their columns."""
+    """`docs` without contaminated rows, and without the benchmark passages in the texts of all others.
+
+    All columns stay; `n_chars`, where there is one, is counted anew for texts that changed.
+    """
     own = "passages in " + text
-    return find_passages(docs, benchmark, text, own).where(~contaminated(f"`{own}`")).select([F.col(f"`{c}`") for c in docs.columns])
+    spans = F.col(f"`{own}`.spans")
+    out = find_passages(docs, benchmark, text, own).where(~contaminated(f"`{own}`")).withColumn(text, without_passages(F.col(text), spans))
+    if "n_chars" in docs.columns:
+        out = out.withColumn("n_chars", F.when(F.size(spans) > 0, F.length(text).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+    return out.select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def contamination_report(spark: SparkSession, root: str) -> DataFrame:

@@ -94,6 +94,15 @@ def test_benchmark_passages_are_found_in_any_number_of_blocks(spark, block_chars
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 1, 2, 4, 6, 7}
 
 
+def test_passages_are_cut_out_of_documents_that_stay(spark):
+    filler = "é, " * 100
+    texts = [f"{filler}One-two, three! {filler}one two three", f"{filler}one two", "one two three", None]
+    docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int")
+    kept = decontaminate.drop_contaminated(docs, spark.createDataFrame([("a", "one two three")], "item_id string, text string"))
+    cut = f"{filler}! {filler}"
+    assert kept.schema == docs.schema and {tuple(r) for r in kept.collect()} == {(0, cut, len(cut)), (1, texts[1], 7), (3, None, 7)}
+
+
 def brute_quality(text: str | None) -> tuple[int, ...]:
     text = text or ""
     ws = re.findall("[^\x20\x09-\x0d]+", text)
