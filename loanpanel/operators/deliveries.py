@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanpanel.functions.loan import FAILED_MONTH, servicer_key
+from loanpanel.operators.validate import validate
 from loanpanel.rules import Layout
 from loanpanel.sources import lines
 
@@ -71,3 +74,24 @@ def servicer_transfers(orig_lines: DataFrame, release_lines: DataFrame, orig: La
     moved = state.withColumn("from_servicer", F.lag("to_servicer").over(by_loan)).filter("from_servicer != to_servicer")
     numbered = moved.withColumn("transfer_no", F.row_number().over(by_loan))
     return numbered.join(F.broadcast(dates), "n").select("lnId", "released", "transfer_no", "from_servicer", "to_servicer")
+
+
+def loan_versions(orig_lines: DataFrame, release_lines: DataFrame, orig: Layout, as_of: dt.date) -> DataFrame:
+    """Every version of a loan's validated origination data with the period in which it held.
+
+    A version is a longest run of deliveries that follow each other and hold
+    the loan with equal data. It holds from ``valid_from``, null for the first
+    delivery, until before ``valid_to``, null for the last. A loan left out of
+    a delivery has no version for it.
+    """
+    fields = [f for f in orig.input_names if f != "lnId"]
+    rows, dates = _numbered(orig_lines, release_lines, orig)
+    last = rows.groupBy("n", "lnId").agg(_latest("path", "line_no", *fields).alias("d")).select("n", "lnId", "d.*")
+    data = validate(last, orig, as_of, "n").select("n", "lnId", F.struct(*fields).alias("data"))
+    by_loan = Window.partitionBy("lnId").orderBy("n")
+    continues = (F.lag("n").over(by_loan) == F.col("n") - 1) & (F.lag("data").over(by_loan) == F.col("data"))
+    numbered = data.withColumn("new", (~F.coalesce(continues, F.lit(False))).cast("int")).withColumn("version", F.sum("new").over(by_loan).cast("int"))
+    runs = numbered.groupBy("lnId", "version").agg(F.min("n").alias("start"), (F.max("n") + 1).alias("stop"), F.first("data").alias("data"))
+    for number, name in (("start", "valid_from"), ("stop", "valid_to")):
+        runs = runs.join(F.broadcast(dates.select(F.col("n").alias(number), F.col("released").alias(name))), number, "left")
+    return runs.select("lnId", "version", "valid_from", "valid_to", "data.*")

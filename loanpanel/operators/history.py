@@ -138,6 +138,19 @@ def monthly_failure_column(fields: list[str]) -> Column:
     return F.array_sort(F.filter(items, lambda x: x["cntFail"] > 0)).alias("monthly_counts")
 
 
+def quality_lists() -> tuple[Column, Column]:
+    """``qa`` and ``allFail`` of a loan row that has ``failed``, ``monthly_counts`` and ``n_rows``.
+
+    ``qa`` lists the failed origination fields with a count of 1, then the
+    monthly fields with the number of rows that failed. ``allFail`` names the
+    first, then the monthly fields that failed in every row.
+    """
+    static_failed = F.array_sort("failed")
+    once = F.transform(static_failed, lambda f: F.struct(f.alias("field"), F.lit(1).alias("cntFail")))
+    always = F.filter("monthly_counts", lambda q: q["cntFail"] == F.col("n_rows"))
+    return F.concat(once, F.col("monthly_counts")), F.concat(static_failed, F.transform(always, lambda q: q["field"]))
+
+
 def loan_months(monthly: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per loan and valid month: the month's report and flags over its rows.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +24,9 @@ from loanpanel.functions.loan import (
     servicer_key,
     standard_flag,
 )
-from loanpanel.operators.history import HISTORY_FIELDS, history_struct, is_modification
+from loanpanel.operators.history import HISTORY_FIELDS, foreclosure_agg, history_struct, is_modification
 from loanpanel.plans.book import LOAN, MONTHLY_LOAN, Book
+from loanpanel.plans.sinks import stored
 
 # Zero-balance codes of loans that left the book by a credit event or a repurchase.
 CREDIT_REMOVALS = ("02", "03", "09", "15", "96")
@@ -493,3 +495,55 @@ def bucket_sample(book: Book, buckets: list[int]) -> DataFrame:
         "fileStatic", "lnId", "bucket", "vintage", F.col("n_rows").cast("int").alias("n_months")
     )
 
+
+TOTAL_LEVELS = ["vintage", "state", "purpose", "standard"]
+
+
+def portfolio_totals(book: Book, month: dt.date) -> DataFrame:
+    """Totals of the loan rows at every level of ``TOTAL_LEVELS``, where ALL stands for a column that is summed over.
+
+    Single cells are added up first, so the cube multiplies cells, not loans.
+    """
+    loans = book.monthly.groupBy(*MONTHLY_LOAN).agg(
+        F.max((F.col("dq") >= 3).cast("int")).alias("ever_90"),
+        F.max(F.when(F.col("month") == F.lit(month), history_struct())).alias("report"),
+        foreclosure_agg(),
+    )
+    rows = book.static.select(*LOAN, "vintage", "state", "purpose", standard_flag(F.col("fileStatic")).alias("standard"), "opb").join(loans, LOAN)
+    active = (F.col("report.zb") == "00") & (F.col("report.upb") > 0)
+    figures = {
+        "n_loans": F.lit(1),
+        "opb": F.when(F.col("opb") != -1, F.col("opb").cast("double")),
+        "n_active": F.when(active, 1),
+        "active_upb": F.when(active, F.col("report.upb").cast("double")),
+        "n_ever_90": F.col("ever_90"),
+        "loss": F.when(F.col("_fcl.month") != F.lit(FAILED_MONTH), F.col("_fcl.fclLoss").cast("double")),
+    }
+    sums = lambda values: [F.coalesce(F.sum(v), F.lit(0)).alias(k) for k, v in values.items()]
+    cells = rows.groupBy(*TOTAL_LEVELS).agg(*sums(figures))
+    totals = cells.cube(*TOTAL_LEVELS).agg(*[F.when(F.grouping(c) == 1, "ALL").otherwise(F.col(c)).alias(f"{c} or all") for c in TOTAL_LEVELS], *sums({k: F.col(k) for k in figures}))
+    return totals.select(*[F.col(f"{c} or all").alias(c) for c in TOTAL_LEVELS], *figures)
+
+
+def delinquency_paths(book: Book, one_in: int = 20) -> DataFrame:
+    """Sequences of delinquency states that at least one in ``one_in`` loan rows went through, in this order.
+
+    A loan's course has each run of equal states once. Other states may lie
+    between those of a path.
+    """
+    of_loan = Window.partitionBy(*MONTHLY_LOAN).orderBy("month")
+    states = book.months.select(*MONTHLY_LOAN, "month", _report_state().alias("state"))
+    turns = states.withColumn("before", F.lag("state").over(of_loan)).filter("before is null or before != state")
+    # A loan has at most one state for each calendar month.
+    courses = turns.groupBy(*MONTHLY_LOAN).agg(F.sort_array(F.collect_list(F.struct("month", "state"))).alias("c"))
+    rows = courses.join(book.multiplicity(), LOAN).select(F.transform("c.state", lambda s: F.array(s)).alias("sequence"), F.explode(F.sequence(F.lit(1), F.col("mult"))))
+    sequences = stored(rows.select("sequence"), "courses")
+    n = book.static.join(book.monthly.select(*LOAN).distinct(), LOAN, "left_semi").count()
+    if n == 0:
+        return sequences.sparkSession.createDataFrame([], "path string, n_states int, n_loans bigint, share double")
+    least = -(-n // one_in)
+    # Half a loan less than the least number, so that rounding cannot raise it.
+    miner = PrefixSpan(minSupport=(least - 0.5) / sequences.count(), maxPatternLength=2**31 - 1)
+    found = miner.findFrequentSequentialPatterns(sequences).filter(F.col("freq") >= least)
+    path = F.array_join(F.flatten("sequence"), ">").alias("path")
+    return found.select(path, F.size("sequence").alias("n_states"), F.col("freq").alias("n_loans"), (F.col("freq") / n).alias("share"))

@@ -63,15 +63,7 @@ def attach_qa(static: DataFrame, monthly: DataFrame, perf: Layout) -> DataFrame:
 def qa_summary(static: DataFrame, monthly: DataFrame, perf: Layout) -> DataFrame:
     """The loan table's ``qa`` and ``allFail`` for each joined loan row."""
     j = _joined_counts(static, monthly, perf)
-    static_failed = F.array_sort("failed")
-    qa = F.concat(
-        F.transform(static_failed, lambda f: F.struct(f.alias("field"), F.lit(1).alias("cntFail"))),
-        F.col("monthly_counts"),
-    )
-    all_fail = F.concat(
-        static_failed,
-        F.transform(F.filter("monthly_counts", lambda q: q["cntFail"] == F.col("n_rows")), lambda q: q["field"]),
-    )
+    qa, all_fail = H.quality_lists()
     return j.select("fileStatic", "line_no", "lnId", qa.alias("qa"), all_fail.alias("allFail"))
 
 

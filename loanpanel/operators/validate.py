@@ -107,10 +107,10 @@ def names_where(pairs: list[tuple[str, Column]]) -> Column:
     return F.array_remove(F.split(joined, ","), "")
 
 
-def validate(scanned: DataFrame, layout: Layout, as_of: dt.date) -> DataFrame:
+def validate(scanned: DataFrame, layout: Layout, as_of: dt.date, *keep: str) -> DataFrame:
     """Validated, typed rows of one layout.
 
-    Columns: path, line_no, the input fields, the layout's derived fields and
+    Columns: path, line_no, the columns ``keep``, the input fields, the layout's derived fields and
     ``failed``, the failed field names (derived ones included) in field order.
 
     The work is laid out as a chain of narrow projections (parse, check,
@@ -124,6 +124,7 @@ def validate(scanned: DataFrame, layout: Layout, as_of: dt.date) -> DataFrame:
     parsed = scanned.select(
         "path",
         "line_no",
+        *keep,
         *[F.col(r.name) for r in rules],
         *[parse_kind(r.kind, F.col(r.name)).alias(f"_p_{r.name}") for r in rules if r.kind in _PARSED],
         *[in_levels(r.name, r.levels).alias(f"_l_{r.name}") for r in rules if r.kind == "code"],
@@ -145,6 +146,7 @@ def validate(scanned: DataFrame, layout: Layout, as_of: dt.date) -> DataFrame:
     checked = parsed.select(
         "path",
         "line_no",
+        *keep,
         *[F.col(r.name) for r in rules],
         *[F.col(f"_p_{r.name}") for r in rules if r.kind in _PARSED],
         *[ok_expr(r).alias(f"_ok_{r.name}") for r in rules],
@@ -165,6 +167,7 @@ def validate(scanned: DataFrame, layout: Layout, as_of: dt.date) -> DataFrame:
     typed = checked.select(
         "path",
         "line_no",
+        *keep,
         *[value_expr(r).alias(r.name) for r in rules],
         *[F.col(f"_ok_{n}") for n in needed],
         failed_inputs.alias("_failed_inputs"),
@@ -179,6 +182,7 @@ def validate(scanned: DataFrame, layout: Layout, as_of: dt.date) -> DataFrame:
     out = typed.select(
         "path",
         "line_no",
+        *keep,
         *layout.input_names,
         *[expr.alias(n) for n, expr in derived_cols.items()],
         failed.alias("failed"),

@@ -4,8 +4,9 @@ Every job takes a Spark session and the folder holding the feed's tables
 (``orig_lines``, ``perf_lines``, ``landing_files``, ``field_rules`` and
 ``field_levels``, each ``<name>.parquet``) and returns a lazy DataFrame; the
 caller decides whether to write, show or collect it.  Jobs that validate take
-the month that date ceilings refer to as ``as_of``.  Each job applies
-``loanpanel.session.JOB_SETTINGS`` to its session.  Jobs that must store
+the month that date ceilings refer to as ``as_of``.  Each job works in a
+session of its own with ``loanpanel.session.JOB_SETTINGS``; the caller's
+settings stay as they are.  Jobs that must store
 something (the quarantine of malformed lines, the described loan table)
 write it under the shared checkpoint folder and return the stored result.
 """
@@ -23,27 +24,30 @@ from loanpanel.operators import deliveries as D
 from loanpanel.operators import feed_checks as C
 from loanpanel.operators import history as H
 from loanpanel.operators import model as M
+from loanpanel.operators import outlook as O
 from loanpanel.operators import portfolio as P
 from loanpanel.operators import quality as Q
+from loanpanel.operators import refinance as R
 from loanpanel.operators import validate as V
 from loanpanel.plans.book import REGULAR_FOLDERS, Book
 from loanpanel.plans.feed import AS_OF, Feed
 from loanpanel.plans.loan_table import JOIN_KEYS, loan_table
 from loanpanel.plans.sinks import append_table, data_dictionary as describe, read_table, scratch_path, write_table
-from loanpanel.session import tune
+from loanpanel.session import tuned
 from loanpanel.sources import landing, lines
 
 # Default parameters of the parameterised jobs.
 SNAPSHOT_MONTH = dt.date(2019, 12, 1)
+LAST_MONTH = dt.date(2021, 12, 1)
+YEARLY_PREPAYMENT = 0.06
 SAMPLE_BUCKETS = (0, 7)
 NEW_FILES_SINCE = dt.datetime(2022, 1, 4, tzinfo=dt.timezone.utc)
 TOP_K = 10
 
 
 def feed(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Feed:
-    """The feed under ``root``; the session gets the job settings first."""
-    tune(spark)
-    return Feed.from_dir(spark, root, as_of)
+    """The feed under ``root``, read by a session with the job settings."""
+    return Feed.from_dir(tuned(spark), root, as_of)
 
 
 def _load_static_cols(f: Feed) -> list[str]:
@@ -301,13 +305,19 @@ def restated_history(spark: SparkSession, root: str, as_of: dt.date = AS_OF) ->
 def release_changes(spark: SparkSession, root: str) -> DataFrame:
     """What each later release of the origination data (``release_lines``) changed."""
     f = feed(spark, root)
-    return D.release_changes(f.orig_lines, spark.read.parquet(f"{root}/release_lines.parquet"), f.orig)
+    return D.release_changes(f.orig_lines, f.spark.read.parquet(f"{root}/release_lines.parquet"), f.orig)
 
 
 def servicer_transfer_history(spark: SparkSession, root: str) -> DataFrame:
     """Every move of a loan to another servicer over the releases."""
     f = feed(spark, root)
-    return D.servicer_transfers(f.orig_lines, spark.read.parquet(f"{root}/release_lines.parquet"), f.orig)
+    return D.servicer_transfers(f.orig_lines, f.spark.read.parquet(f"{root}/release_lines.parquet"), f.orig)
+
+
+def loan_versions(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Each version of the loans' origination data over the releases, with the dates between which it held."""
+    f = feed(spark, root, as_of)
+    return D.loan_versions(f.orig_lines, f.spark.read.parquet(f"{root}/release_lines.parquet"), f.orig, f.as_of)
 
 
 # -- the loan table ----------------------------------------------------------------------
@@ -347,10 +357,9 @@ def unnest_history(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Da
 
 
 def data_dictionary(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Store the loan table with its descriptions, then describe the stored table."""
-    table = Book(feed(spark, root, as_of)).loan_table()
+    """Store one quarter's loan table with its descriptions, then describe the stored table."""
     path = scratch_path(spark, "loan_table")
-    write_table(table, path)
+    write_table(load_quarter(spark, root, as_of=as_of), path)
     return describe(spark, read_table(spark, path))
 
 
@@ -459,3 +468,23 @@ def bucket_sample(spark: SparkSession, root: str, buckets: tuple[int, ...] = SAM
 def default_risk_model(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Early-default scores of the 2018-2019 vintages from a model fitted on 2014-2017."""
     return M.default_risk_model(_book(spark, root, as_of))
+
+
+def portfolio_totals(spark: SparkSession, root: str, month: dt.date = LAST_MONTH, as_of: dt.date = AS_OF) -> DataFrame:
+    return P.portfolio_totals(_book(spark, root, as_of), month)
+
+
+def delinquency_paths(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return P.delinquency_paths(_book(spark, root, as_of))
+
+
+def cash_flow_projection(spark: SparkSession, root: str, month: dt.date = LAST_MONTH, yearly_prepayment: float = YEARLY_PREPAYMENT, as_of: dt.date = AS_OF) -> DataFrame:
+    return O.cash_flow_projection(_book(spark, root, as_of), month, yearly_prepayment)
+
+
+def refinance_matches(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return R.refinance_matches(_book(spark, root, as_of))
+
+
+def refinance_incentive_curve(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return R.refinance_incentive_curve(_book(spark, root, as_of))

@@ -119,11 +119,7 @@ def assemble(static: DataFrame, hist: DataFrame, orig: Layout, perf: Layout) ->
             *[e[f].alias(f, metadata=_describe(f"mod.{f}", d)) for f in ("modMonth", "modCLoss", "stepMod")]
         )
 
-    static_failed = F.array_sort(F.col("failed"))
-    qa_static = F.transform(
-        static_failed, lambda f: F.struct(f.alias("field"), F.lit(1).alias("cntFail"))
-    )
-    qa = F.concat(qa_static, F.col("monthly_counts"))
+    qa, all_fail = H.quality_lists()
     qa_named = F.transform(
         qa,
         lambda q: F.struct(
@@ -131,10 +127,6 @@ def assemble(static: DataFrame, hist: DataFrame, orig: Layout, perf: Layout) ->
             q["cntFail"].alias("cntFail", metadata=_describe("qa.cntFail", d)),
         ),
     )
-    all_fail = F.concat(
-        static_failed,
-        F.transform(F.filter("monthly_counts", lambda q: q["cntFail"] == F.col("n_rows")), lambda q: q["field"]),
-    )
     return j.select(
         *[c(n) for n in head],
         c("zip3", zip3(F.col("zip"))),

@@ -5,9 +5,8 @@ range and code-set tests per row).  Fused into a single whole-stage
 generated method it exceeds the size the JVM's just-in-time compiler will
 compile, so every row would run in the bytecode interpreter; per-operator
 code generation splits the same expressions into small methods that are
-compiled.  Measured on the sample feed, a book analytic ran two to four
-times faster this way.  Adaptive execution stays on for partition
-coalescing and skew-join splitting.
+compiled.  Adaptive execution stays on for partition coalescing and skew-join
+splitting.
 """
 
 from __future__ import annotations
@@ -21,7 +20,10 @@ JOB_SETTINGS = {
 }
 
 
-def tune(spark: SparkSession) -> None:
-    """Apply the job settings to a session (they are runtime SQL settings)."""
-    for key, value in JOB_SETTINGS.items():
-        spark.conf.set(key, value)
+def tuned(spark: SparkSession) -> SparkSession:
+    """A session beside ``spark`` with its settings and, over them, the job settings."""
+    own = spark.newSession()
+    for key, value in {**spark.conf.getAll, **JOB_SETTINGS}.items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    return own

@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from loanpanel.operators import deliveries, portfolio
+from loanpanel.plans import jobs
 from loanpanel.plans.book import Book
 from loanpanel.plans.feed import Feed
 from loanpanel.rules import FieldRule, Layout
+from loanpanel.sources.lines import scan
 
 FIELDS = ("lnId", "servicer", "state")
 LAYOUT = Layout("orig", tuple(FieldRule("orig", i, n, "text", None, None, None, "", False, n) for i, n in enumerate(FIELDS)))
@@ -68,3 +70,29 @@ def test_vintage_roll_rates_add_up_to_the_transition_matrix(spark, data_dir):
     assert summed == {(r.from_state, r.to_state): r.n for r in portfolio.delinquency_transition_matrix(dated).collect()}
     shares = rates.groupBy("vintage", "age", "from_state").agg(F.sum("share").alias("s")).filter("abs(s - 1) > 1e-9")
     assert shares.count() == 0
+
+
+def test_loan_versions(spark):
+    got = sorted(tuple(r) for r in deliveries.loan_versions(*releases(spark), LAYOUT, FIRST).collect())
+    assert got == [
+        ("L1", 1, None, FIRST, "Old Bank", "CA"),
+        ("L1", 2, FIRST, SECOND, "New", "CA"),
+        ("L1", 3, SECOND, None, "OLD BANK", "NV"),
+        ("L2", 1, None, FIRST, "B", "NY"),
+        ("L2", 2, SECOND, None, "B", "NY"),
+        ("L3", 1, None, FIRST, "", "TX"),
+        ("L3", 2, FIRST, SECOND, "C", "TX"),
+        ("L3", 3, SECOND, None, "", "TX"),
+        ("L4", 1, SECOND, None, "D", "TX"),
+    ]
+
+
+def test_versions_in_force_are_each_delivery(spark, data_dir):
+    root = str(data_dir / "sf0.001")
+    versions = jobs.loan_versions(spark, root).cache()
+    releases_ = spark.read.parquet(f"{root}/release_lines.parquet")
+    for released in [r.released for r in releases_.select("released").distinct().collect()]:
+        in_force = versions.filter((F.coalesce("valid_from", F.lit(dt.date(1900, 1, 1))) <= released) & (F.coalesce("valid_to", F.lit(dt.date(2100, 1, 1))) > released))
+        feed = Feed.from_dir(spark, root)
+        lines = scan(releases_.filter(F.col("released") == released), feed.orig).filter("lnId != ''")
+        assert sorted(r.lnId for r in in_force.collect()) == sorted(r.lnId for r in lines.select("lnId").distinct().collect())
