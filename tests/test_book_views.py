@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from types import SimpleNamespace
 
 import pytest
 
@@ -87,18 +89,42 @@ def test_cash_flows_follow_each_loan(book, rows):
         assert got[month][0] == n and all(abs(a - b) < 0.011 for a, b in zip(got[month][1:], sums, strict=True))
 
 
-def test_refinances_match_the_closest_paid_off_loan(book, rows):
+def replaced_loans(rows) -> Counter:
     paid = {(r.zip3, max(e.month for e in r.monthly if e.zb == "01"), r.lnId, r.zbUpb) for r in rows if r.zbUpb > 0 and any(e.zb == "01" and e.month != FAILED for e in r.monthly)}
-    want = Counter()
+    out = Counter()
     for r in rows:
         if r.purpose not in "CNR" or r.preHarpLnId or r.fpDt == FAILED or r.opb == -1 or r.zip3 == "000":
             continue
         fits = [p for p in paid if p[0] == r.zip3 and p[2] != r.lnId and shifted(r.fpDt, -3) <= p[1] <= r.fpDt and 0.8 * p[3] <= r.opb <= 1.5 * p[3]]
         if fits:
             _, month, old, upb = min(fits, key=lambda p: (abs(r.opb - p[3]), -p[1].toordinal(), p[2].encode()))
-            want[r.fileStatic, r.lnId, r.fpDt, r.opb, len({p[2] for p in fits}), old, month, upb] += 1
-    assert Counter(tuple(g) for g in refinance.refinance_matches(book).collect()) == want
-    assert want
+            out[r.fileStatic, r.lnId, r.fpDt, r.opb, len({p[2] for p in fits}), old, month, upb] += 1
+    return out
+
+
+def test_refinances_match_the_closest_paid_off_loan(spark, book, rows):
+    assert Counter(tuple(g) for g in refinance.refinance_matches(book).collect()) == replaced_loans(rows)
+
+    # Loans made up for the test, many of them in one place and with balances at the ends of the range.
+    rng = random.Random(7)
+    month = lambda: FAILED if rng.random() < 0.05 else shifted(dt.date(2018, 1, 1), rng.randrange(12))
+    made = []
+    for i in range(400):
+        upb = rng.choice((-1.0, 0.0, 80000.0, 100000.0, 125000.0, 150000.0, float(rng.randrange(50000, 300000))))
+        history = [SimpleNamespace(month=month(), zb=rng.choice(("00", "01", "01", "03"))) for _ in range(2)]
+        opb = rng.choice((-1.0, 80000.0, 120000.0, 150000.0, float(rng.randrange(50000, 300000))))
+        loan = dict(lnId=f"L{i % 390}", fpDt=month(), opb=opb, purpose=rng.choice("CNRP"), preHarpLnId=rng.choice(("", "", "L1")), zip3=rng.choice(("000", "282", "282", "331")))
+        made.append(SimpleNamespace(fileStatic=f"/f/{i // 390}", zbUpb=upb, monthly=history, **loan))
+    static = [(r.fileStatic, "q", r.lnId, r.fileStatic, i, r.fpDt, r.opb, r.purpose, r.preHarpLnId, r.zip3 + "00") for i, r in enumerate(made)]
+    monthly = [(r.fileStatic, "q", r.lnId, r.zbUpb, e.zb, e.month) for r in made for e in r.monthly]
+    pair = "folder string, quarter string, lnId string, "
+    dense = SimpleNamespace(
+        static=spark.createDataFrame(static, pair + "path string, line_no long, fpDt date, opb float, purpose string, preHarpLnId string, zip string"),
+        monthly=spark.createDataFrame(monthly, pair + "zbUpb float, zb string, month date"),
+    )
+    want = replaced_loans(made)
+    assert Counter(tuple(g) for g in refinance.refinance_matches(dense).collect()) == want
+    assert len(want) > 50
 
 
 def test_incentive_curve(book, rows):
