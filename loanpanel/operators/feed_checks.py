@@ -6,13 +6,17 @@ loan's rows in one place except through map-side combined aggregates.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanpanel.functions.loan import FAILED_MONTH, months_between_firsts, standard_flag
 from loanpanel.operators.history import LOAN_KEYS
+from loanpanel.operators.validate import validate
 from loanpanel.plans.loan_table import JOIN_KEYS
 from loanpanel.plans.sinks import lineage_cut
+from loanpanel.rules import Layout
 
 MONTHLY_LOAN = ["folder", "quarter", "fileMonthly", "lnId"]
 
@@ -66,16 +70,16 @@ def duplicate_static_loans(scanned_static: DataFrame, fields: list[str]) -> Data
     )
 
 
-def duplicate_history_months(scanned_monthly: DataFrame, monthly: DataFrame, fields: list[str]) -> DataFrame:
+def duplicate_history_months(scanned_monthly: DataFrame, perf: Layout, as_of: dt.date) -> DataFrame:
     """Loan months reported more than once in a performance file, with versions.
 
-    The scanned text of each row is matched to its validated month by
-    (path, line_no); versions are counted by grouping first on the full
-    tuple of fields, which Spark pre-aggregates map-side.
+    Each row's text goes through validation beside its month. Versions are
+    counted by grouping first on the whole text, which Spark pre-aggregates
+    map-side.
     """
-    text = scanned_monthly.select("path", "line_no", F.array(*fields).alias("_v"))
-    rows = monthly.select("path", "line_no", "fileMonthly", "lnId", "month").join(text, ["path", "line_no"], "inner")
-    versions = rows.groupBy("fileMonthly", "lnId", "month", "_v").agg(F.count("*").alias("_n"))
+    with_text = scanned_monthly.withColumn("text", F.array(*perf.input_names))
+    rows = validate(with_text, perf, as_of, "text")
+    versions = rows.groupBy("fileMonthly", "lnId", "month", "text").agg(F.count("*").alias("_n"))
     agg = versions.groupBy("fileMonthly", "lnId", "month").agg(
         F.sum("_n").cast("bigint").alias("n_rows"), F.count("*").cast("bigint").alias("n_variants")
     )

@@ -265,19 +265,21 @@ def weighted_origination_profile(static: DataFrame) -> DataFrame:
 
 
 def balance_runoff(book: Book) -> DataFrame:
-    """Remaining balance per vintage and month as a share of original balance."""
-    opb = (
-        book.loan_rows("vintage", "opb")
-        .groupBy("vintage")
-        .agg(F.coalesce(F.sum(F.when(F.col("opb") != -1, F.col("opb").cast("double"))), F.lit(0.0)).alias("opb_total"))
-    )
-    m = book.row_months("vintage")
-    upb = m.groupBy("vintage", "month").agg(
-        F.coalesce(
-            F.sum(F.when(F.col("report.upb") >= 0, F.col("report.upb").cast("double") * F.col("mult"))), F.lit(0.0)
-        ).alias("upb")
+    """Remaining balance per vintage and month as a share of original balance.
+
+    A loan's original balance counts with the first month of its history, valid or not.
+    """
+    of_month = book.monthly.groupBy(*MONTHLY_LOAN, "month").agg(F.max(history_struct()).alias("report"))
+    is_first = F.col("month") == F.min("month").over(Window.partitionBy(*MONTHLY_LOAN))
+    rows = of_month.withColumn("is_first", is_first).join(book.multiplicity("vintage", "opb"), LOAN, "inner")
+
+    def total(condition: Column, balance: str) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col(balance).cast("double") * F.col("mult"))), F.lit(0.0))
+
+    sums = rows.groupBy("vintage", "month").agg(
+        total(F.col("report.upb") >= 0, "report.upb").alias("upb"), total(F.col("is_first") & (F.col("opb") != -1), "opb").alias("opb")
     )
-    out = upb.join(opb, "vintage", "inner")
+    out = sums.withColumn("opb_total", F.sum("opb").over(Window.partitionBy("vintage"))).filter(F.col("month") != F.lit(FAILED_MONTH))
     return out.select("vintage", "month", "upb", "opb_total", _ratio(F.col("upb"), F.col("opb_total")).alias("pool_factor"))
 
 
@@ -427,6 +429,7 @@ def delinquency_forecast(book: Book, steps: int = 12) -> DataFrame:
     that single row, so no data passes through the driver.
     """
     states = list(DQ_STATES)
+    book.months = stored(book.months, "months")  # the lines are scanned once for both parts
     trans = delinquency_transition_matrix(book)
     dist = dq_distribution_by_month(book)
     last = dist.agg(F.max("month").alias("month"))

@@ -70,31 +70,17 @@ def qa_summary(static: DataFrame, monthly: DataFrame, perf: Layout) -> DataFrame
 def field_failure_rates(static: DataFrame, monthly: DataFrame, orig: Layout, perf: Layout) -> DataFrame:
     """Failed share of rows per layout, file quarter and field, zeros included.
 
-    Each validated row contributes one count per failed field, so the work is
-    one aggregation per layout; the full field list is added from the rules
-    with a join on the small (quarter x field) result.
+    One aggregation per layout counts the rows and, for every field, those that failed it.
     """
     parts = []
-    for layout, rows in (("orig", static), ("perf", monthly)):
-        lay = orig if layout == "orig" else perf
-        q = rows.select(quarter_of(name_of(F.col("path"))).alias("quarter"), "failed")
-        per_q = q.groupBy("quarter").agg(F.count("*").alias("n_rows"))
-        fails = q.select("quarter", F.explode("failed").alias("field")).groupBy("quarter", "field").agg(
-            F.count("*").alias("n_failed")
-        )
-        names = F.array(*[F.lit(r.name) for r in lay.rules])
-        grid = per_q.select("quarter", "n_rows", F.explode(names).alias("field"))
-        parts.append(
-            grid.join(fails, ["quarter", "field"], "left").select(
-                F.lit(layout).alias("layout"),
-                "quarter",
-                "field",
-                "n_rows",
-                F.coalesce("n_failed", F.lit(0)).cast("bigint").alias("n_failed"),
-            )
-        )
+    for layout, rows in ((orig, static), (perf, monthly)):
+        names = [r.name for r in layout.rules]
+        counts = [F.count_if(F.array_contains("failed", n)).alias(f"n {n}") for n in names]
+        per_quarter = rows.groupBy(quarter_of(name_of(F.col("path"))).alias("quarter")).agg(F.count("*").alias("n_rows"), *counts)
+        fields = F.array(*[F.struct(F.lit(n).alias("field"), F.col(f"n {n}").alias("n_failed")) for n in names])
+        parts.append(per_quarter.select(F.lit(layout.name).alias("layout"), "quarter", "n_rows", F.inline(fields)))
     out = parts[0].unionByName(parts[1])
-    return out.withColumn("fail_share", F.col("n_failed") / F.col("n_rows"))
+    return out.select("layout", "quarter", "field", "n_rows", "n_failed", (F.col("n_failed") / F.col("n_rows")).alias("fail_share"))
 
 
 def raw_field_profile(scanned: DataFrame, layout: Layout, rsd: float = 0.01) -> DataFrame:

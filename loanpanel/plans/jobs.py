@@ -275,7 +275,7 @@ def duplicate_static_loans(spark: SparkSession, root: str, as_of: dt.date = AS_O
 
 def duplicate_history_months(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     f = feed(spark, root, as_of)
-    return C.duplicate_history_months(f.scanned_monthly, f.monthly, f.perf.input_names)
+    return C.duplicate_history_months(f.scanned_monthly, f.perf, f.as_of)
 
 
 def history_gaps(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
