@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanpanel.llm import words as w
+from loanpanel.llm.offset_table import OffsetTable
 from loanpanel.llm.pieces import cut
 from loanpanel.llm.splitting import splitter
 
@@ -48,23 +49,6 @@ def byte_of_letter() -> dict[int, int]:
     return {b: b for b in printable} | {256 + i: b for i, b in enumerate(others)}
 
 
-class OffsetTable:
-    """Byte strings one after another, found by number."""
-
-    def __init__(self, strings: dict[int, bytes]):
-        self.size = np.zeros(max(strings, default=-1) + 1, np.int64)
-        self.size[list(strings)] = [len(x) for x in strings.values()]
-        self.start = np.r_[0, np.cumsum(self.size)[:-1]]
-        self.data = np.frombuffer(b"".join(strings[i] for i in sorted(strings)), np.uint8)
-
-    def joined(self, numbers: np.ndarray) -> bytes:
-        """The strings of all `numbers`, in order."""
-        size = self.size[numbers]
-        end = np.cumsum(size)
-        at = np.arange(end[-1] if len(end) else 0) + np.repeat(self.start[numbers] - end + size, size)
-        return self.data[at].tobytes()
-
-
 class Vocabulary:
     """A byte-level vocabulary in the tokenizers library's format; `definition` is the file's text.
 

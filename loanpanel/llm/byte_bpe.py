@@ -1,26 +1,34 @@
-"""Byte-level BPE: encoding by merge replay over a batch's distinct words, and decoding.
+"""Byte-level BPE: encoding by merge replay over many distinct words at once, and decoding.
 
 A BPE vocabulary ranks its merges. Instead of encoding word after word, all
-distinct words of a batch are merged together: an index from each pair of
-neighbouring tokens to the places where it stands lets the lowest-ranked pair
-be merged everywhere at once, and only the neighbours of a merged place change.
+words that are new to a run of texts are merged together. An index says for
+every place which merge its pair of tokens has. All words take their next merge
+in one step, after which only the merged places and their neighbours are looked
+up again.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
 from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanpanel.llm import words as w
-from loanpanel.llm.pieces import SPLIT_PATTERN, Remembered, cut, load_ranks
+from loanpanel.llm.offset_table import OffsetTable
+from loanpanel.llm.pieces import Remembered, cut, load_ranks
+from loanpanel.llm.splitting import splitter
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+#: Words of more bytes are merged by `_replay_in_long_words`, as a step for each of their merges would take long.
+LONG_WORD = 200
+
+_NO_MERGE = (1 << 31) - 1
 
 
 class Merges:
@@ -40,11 +48,61 @@ class Merges:
         for a, x in enumerate(self.of_byte.tolist()):
             for b, y in enumerate(self.of_byte.tolist()):
                 self.of_bytes[a, b] = self.into.get(x * self.width + y, -1)
+        self.of_bytes[self.of_bytes < 0] = _NO_MERGE
+        codes = np.fromiter(self.into.keys(), np.int64, len(self.into))
+        order = np.argsort(codes)
+        self._codes, self._merged = np.r_[codes[order], -1], np.r_[np.fromiter(self.into.values(), np.int64, len(codes))[order], _NO_MERGE]
+
+    def of_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The merge of each pair, or `_NO_MERGE`."""
+        code = left * self.width + right
+        at = np.searchsorted(self._codes[:-1], code)
+        return np.where(self._codes[at] == code, self._merged[at], _NO_MERGE)
 
 
-def replay_merges(words: list[bytes], merges: Merges) -> list[list[int]]:
+def replay_merges(words: list[bytes], merges: Merges) -> list[bytes]:
     """Token ids of every word, as merging each word's lowest-ranked pair again and again would give.
 
+    Ids are little-endian unsigned 32-bit integers. `merge` is the index: the
+    merge of the pair that begins at each place, where a word's last token has none.
+    """
+    out = [b""] * len(words)
+    long = [i for i, word in enumerate(words) if len(word) > LONG_WORD]
+    for i, ids in zip(long, _replay_in_long_words([words[i] for i in long], merges), strict=True):
+        out[i] = np.array(ids, "<u4").tobytes()
+    word = np.array([i for i, x in enumerate(words) if 0 < len(x) <= LONG_WORD], np.int64)
+    data = np.frombuffer(b"".join([words[i] for i in word.tolist()]), np.uint8)
+    size = np.fromiter((len(words[i]) for i in word.tolist()), np.int64, len(word))
+    token, merge = merges.of_byte[data], np.full(len(data), _NO_MERGE, np.int64)
+    merge[:-1] = merges.of_bytes[data[:-1], data[1:]]
+    merge[np.cumsum(size) - 1] = _NO_MERGE
+    while len(word):
+        # The lowest merge of each word, the first of equal ones, with its place in the lower bits.
+        lowest = np.minimum.reduceat(merge << 32 | np.arange(len(merge)), np.cumsum(size) - size)
+        done = lowest >> 32 == _NO_MERGE
+        ended = np.repeat(done, size)
+        ids, ends = token[ended].astype("<u4").tobytes(), 4 * np.cumsum(size[done])
+        for i, a, b in zip(word[done].tolist(), (ends - 4 * size[done]).tolist(), ends.tolist(), strict=True):
+            out[i] = ids[a:b]
+        at = lowest[~done] & 0xFFFFFFFF
+        at -= np.cumsum(ended)[at]
+        token, merge, word, size = token[~ended], merge[~ended], word[~done], size[~done] - 1
+
+        token[at] = merge[at]
+        kept = np.ones(len(token), bool)
+        kept[at + 1] = False
+        token, merge = token[kept], merge[kept]
+        at -= np.arange(len(at))  # every word before has lost a place
+        end = np.cumsum(size)
+        merge[at] = _NO_MERGE
+        for left in (at[at + 1 < end], at[at > end - size] - 1):
+            merge[left] = merges.of_pairs(token[left], token[left + 1])
+    return out
+
+
+def _replay_in_long_words(words: list[bytes], merges: Merges) -> list[list[int]]:
+    """The same for words of any length, in time that hardly grows faster than they do.
+
     All words lie in one chain of tokens with a gap after each. `places` is the
     index: for each merge, the positions of pairs that it joins. Taking the
     merges in rank order touches those places and their neighbours only. A
@@ -60,8 +118,8 @@ def replay_merges(words: list[bytes], merges: Merges) -> list[list[int]]:
     token, after, before = chain.tolist(), list(range(1, len(chain) + 1)), list(range(-1, len(chain) - 1))
     token.append(gap)
 
-    rank = np.where(word[1:] == word[:-1], merges.of_bytes[data[:-1], data[1:]], -1) if len(data) else np.zeros(0, np.int64)
-    known = np.flatnonzero(rank >= 0)
+    rank = np.where(word[1:] == word[:-1], merges.of_bytes[data[:-1], data[1:]], _NO_MERGE) if len(data) else np.zeros(0, np.int64)
+    known = np.flatnonzero(rank != _NO_MERGE)
     known = known[np.argsort(rank[known], kind="stable")]
     found, first = np.unique(rank[known], return_index=True)
     places = dict(zip(found.tolist(), (x.tolist() for x in np.split(at[known], first[1:])), strict=False))
@@ -117,13 +175,13 @@ class Encoder:
     """Turns texts into token ids by a vocabulary's ranks, and back into bytes."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        merges, self._split = Merges(ranks), regex.compile(SPLIT_PATTERN)
-        self._token = dict(zip(ranks.values(), ranks.keys(), strict=True))
-        self._words = Remembered(lambda new: [np.array(x, "<u4").tobytes() for x in replay_merges([p.encode() for p in new], merges)])
+        merges, self._split = Merges(ranks), splitter()
+        self._token = OffsetTable({i: t for t, i in ranks.items()})
+        self._words = Remembered(lambda new: replay_merges([p.encode() for p in new], merges))
         self._pieces = Remembered(self._encode_pieces)
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        split = [self._split.findall(p) for p in pieces]
+        split = [(p,) if p.isalpha() or (p[0] == " " and p[1:].isalpha()) else self._split(p) for p in pieces]
         self._words.learn(split)
         return [b"".join([self._words[x] for x in parts]) for parts in split]
 
@@ -135,29 +193,17 @@ class Encoder:
         return [b"".join([known[p] for p in pieces]) for pieces in split]
 
     def decode(self, ids: bytes) -> bytes:
-        token = self._token
-        return b"".join([token[i] for i in np.frombuffer(ids, "<u4").tolist()])
-
-
-_ENCODERS: dict[int, Encoder] = {}  # by the size of the vocabulary's first tokens' hash; kept while a worker lives
-
-
-def encoder_for(ranks: dict[bytes, int]) -> Encoder:
-    """The worker's encoder for these ranks, with what it has learned from earlier batches."""
-    key = hash((len(ranks), *sorted(ranks, key=ranks.__getitem__)[-50:]))
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = Encoder(ranks)
-    return _ENCODERS[key]
+        return self._token.joined(np.frombuffer(ids, "<u4"))
 
 
 def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     """Ids of a text column as binary, four little-endian bytes each. A null or empty text has none."""
 
     @F.arrow_udf("binary")
-    def ids(texts: pa.Array) -> pa.Array:
-        encoder = encoder_for(ranks)
-        return pa.array([x for part in w.pieces_of(texts) for x in encoder.encode([t or "" for t in part.to_pylist()])], pa.binary())
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(ranks)  # what it remembers goes with the task
+        for texts in batches:
+            yield pa.array([x for part in w.pieces_of(texts) for x in encoder.encode([t or "" for t in part.to_pylist()])], pa.binary())
 
     return ids(text)
 
@@ -166,9 +212,10 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that an `encode` column stands for; null stays null."""
 
     @F.arrow_udf("binary")
-    def data(column: pa.Array) -> pa.Array:
-        encoder = encoder_for(ranks)
-        return pa.array([None if x is None else encoder.decode(x) for x in column.to_pylist()], pa.binary())
+    def data(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        token = OffsetTable({i: t for t, i in ranks.items()})
+        for column in batches:
+            yield pa.array([None if x is None else token.joined(np.frombuffer(x, "<u4")) for part in w.pieces_of(column) for x in part.to_pylist()], pa.binary())
 
     return data(ids)
 
@@ -190,17 +237,19 @@ def with_tokens(docs: DataFrame, rank_file: str | None = None, text: str = "text
 def round_trip(spark: SparkSession, root: str, rank_file: str | None = None) -> DataFrame:
     """Encode every document, decode the ids, and give digests of both."""
     ranks = load_ranks(rank_file or default_rank_file())
+    fields = "n_tokens", "ids_sha256", "decoded_sha256"
 
     @F.arrow_udf("struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>")
-    def digests(texts: pa.Array) -> pa.Array:
-        from hashlib import sha256
-
-        encoder, rows = encoder_for(ranks), []
-        for part in w.pieces_of(texts):
-            for ids in encoder.encode([t or "" for t in part.to_pylist()]):
-                decimal = ",".join(map(str, np.frombuffer(ids, "<u4").tolist()))
-                rows.append((len(ids) // 4, sha256(decimal.encode()).hexdigest(), sha256(encoder.decode(ids)).hexdigest()))
-        return pa.array([dict(zip(("n_tokens", "ids_sha256", "decoded_sha256"), r, strict=True)) for r in rows], pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())]))
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decimal = Encoder(ranks), OffsetTable({i: b"%d," % i for i in ranks.values()})
+        for column in batches:
+            rows = []
+            for part in w.pieces_of(column):
+                for ids in encoder.encode([t or "" for t in part.to_pylist()]):
+                    decimals = decimal.joined(np.frombuffer(ids, "<u4"))[:-1]
+                    rows.append((len(ids) // 4, sha256(decimals).hexdigest(), sha256(encoder.decode(ids)).hexdigest()))
+            columns = zip(*rows, strict=True) if rows else ([], [], [])
+            yield pa.StructArray.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.string(), pa.string()), strict=True)], fields)
 
     docs = spark.read.parquet(f"{root}/documents.parquet")
     return docs.select("doc_id", digests("text").alias("d")).select("doc_id", "d.*")

@@ -54,6 +54,14 @@ def test_merge_replay_encodes_as_the_library(encoders, texts):
     assert [own.decode(x).decode() for x in ids] == texts
 
 
+@given(texts=st.lists(st.text(max_size=30), max_size=5))
+@settings(max_examples=500, deadline=None)
+def test_any_characters_are_encoded_as_by_the_library(encoders, texts):
+    own, library = encoders
+    texts = [*texts, "₞\u05ec", "ab" * 400]
+    assert [np.frombuffer(x, "<u4").tolist() for x in own.encode(texts)] == [library.encode_ordinary(t) for t in texts]
+
+
 def test_index_finds_every_place_of_a_phrase():
     rng = np.random.default_rng(0)
     for _ in range(100):
