@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanpanel.llm.words import pieces_of
 from loanpanel.plans.sinks import scratch_path, stored
 
 VERSION, RECORD_END = b"WARC/1.1", "\r\n\r\n"
@@ -29,6 +30,8 @@ CHUNK_BYTES = 8_192
 FILE_RECORDS = 2_000
 #: Smallest payload that is stored once for all pages that have it.
 REVISIT_BYTES = 1_000
+#: Most bytes of records that a reading task hands on at once.
+BATCH_BYTES = 1 << 20
 #: All pages carry one date, as the table has none.
 DATE = b"2024-01-01T00:00:00Z"
 
@@ -113,8 +116,10 @@ def write_archive(pages: DataFrame, folder: str) -> None:
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, batch.num_rows, 200):
-                columns = [c.to_pylist() for c in batch.slice(i, 200).columns]
+            at = 0
+            for part in pieces_of(batch["html"]):
+                columns = [c.to_pylist() for c in batch.slice(at, len(part)).columns]
+                at += len(part)
                 out = [r for page, url, html, digest, to in zip(*columns, strict=True) for r in page_records(page, url, html.encode(), digest, to)]
                 # Records are bytes; Spark's text writer puts out what a string column holds, unchanged.
                 yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary()).view(pa.string())], ["record"])
@@ -151,72 +156,83 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for data in (x.as_py() for b in batches for x in b[0]):
-            rows = list(parse_records(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data))
-            for i in range(0, len(rows), 500):
-                yield pa.RecordBatch.from_pylist(rows[i : i + 500], _RECORD)
+            rows, size = [], 0
+            for row in parse_records(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
+                rows.append(row)
+                size += len(row["block"])
+                if size >= BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, _RECORD)
+                    rows, size = [], 0
+            yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
     return spark.read.format("binaryFile").load(folder).select("content").mapInArrow(parse, RECORD)
 
 
-def reassemble(records: DataFrame) -> DataFrame:
-    """One row per record that is no continuation: type, id, refers_to and its whole block.
-
-    `complete` is false where segments are missing or their lengths do not add up.
-    A segment that is delivered twice counts once.
-    """
+def _with_segments(records: DataFrame) -> DataFrame:
+    """One row per record that is no continuation: id, type, refers_to, its last segment's number, total length and `parts`."""
     first = F.col("type") != "continuation"
-    parts = records.groupBy("origin").agg(
+    return records.groupBy(F.col("origin").alias("id")).agg(
         F.max(F.when(first, F.col("type"))).alias("type"),
         F.max("refers_to").alias("refers_to"),
         F.max("total").alias("total"),
         F.max("number").alias("last"),
         F.collect_list(F.struct("number", "block")).alias("parts"),
     )
-    whole = parts.withColumn("block", _in_order(F.col("parts")))
-    length = F.octet_length("block")
+
+
+def _is_complete(length: Column) -> Column:
+    """Whether all segments are there and add up to the record's length."""
     all_there = (F.size(F.array_distinct("parts.number")) == F.col("last")) & F.col("total").eqNullSafe(length)
-    complete = F.col("type").isNotNull() & ((F.col("last") == 0) | all_there)
-    return whole.select(F.col("origin").alias("id"), "type", "refers_to", "block", complete.alias("complete"))
+    return F.col("type").isNotNull() & ((F.col("last") == 0) | all_there)
+
 
+def payload_of(block: bytes) -> bytes:
+    """The payload of an HTTP response, with its transfer coding undone."""
+    head, _, body = block.partition(b"\r\n\r\n")
+    return unchunked(body) if re.search(rb"(?im)^transfer-encoding:\s*chunked", head) else body
 
-def _in_order(parts: Column) -> Column:
-    """One record's segments joined by number."""
 
-    @F.arrow_udf("binary")
-    def join(records: pa.Array) -> pa.Array:
-        numbered = ({p["number"]: p["block"] for p in parts} for parts in records.to_pylist())
-        return pa.array([b"".join([r[n] for n in sorted(r)]) for r in numbered], pa.binary())
+def _joined(parts: Column, only_payload: Column) -> Column:
+    """A record's segments joined by number: their `length`, and as `data` the block or only its payload, null if that is malformed."""
 
-    return join(parts)
+    @F.arrow_udf("struct<length: long, data: binary>")
+    def join(records: pa.Array, only_payload: pa.Array) -> pa.Array:
+        length, data = [], []
+        for segments, payload in zip(records, only_payload.to_pylist(), strict=True):  # one record at a time is held twice
+            by_number = {p["number"]: p["block"] for p in segments.as_py()}
+            block = b"".join([by_number[n] for n in sorted(by_number)])
+            length.append(len(block))
+            try:
+                data.append(payload_of(block) if payload else block)
+            except ValueError:
+                data.append(None)
+        return pa.StructArray.from_arrays([pa.array(length, pa.int64()), pa.array(data, pa.binary())], ["length", "data"])
 
+    return join(parts, only_payload)
 
-def payload_of(block: Column) -> Column:
-    """The payload of an HTTP response, with its transfer coding undone; null for a null block."""
 
-    @F.arrow_udf("binary")
-    def payload(blocks: pa.Array) -> pa.Array:
-        out = []
-        for block in blocks.to_pylist():
-            if block is None:
-                out.append(None)
-                continue
-            head, _, body = block.partition(b"\r\n\r\n")
-            out.append(unchunked(body) if re.search(rb"(?im)^transfer-encoding:\s*chunked", head) else body)
-        return pa.array(out, pa.binary())
+def reassemble(records: DataFrame) -> DataFrame:
+    """One row per record that is no continuation: id, type, refers_to and its whole block.
 
-    return payload(block)
+    `complete` is false where segments are missing or their lengths do not add up.
+    A segment that is delivered twice counts once.
+    """
+    whole = _with_segments(records).withColumn("whole", _joined(F.col("parts"), F.lit(False)))
+    return whole.select("id", "type", "refers_to", F.col("whole.data").alias("block"), _is_complete(F.col("whole.length")).alias("complete"))
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """One row per page of an archive: page_id, record_type, refers_to (a page_id) and payload (null for revisits).
 
-    Raises an error if a record is incomplete.
+    Raises an error if a record is incomplete or its payload malformed.
     """
-    whole = reassemble(read_records(spark, folder))
-    block = F.when(F.col("complete"), F.col("block")).otherwise(F.raise_error(F.concat(F.lit("incomplete record "), "id")))
-    page = {c: F.expr(f"try_cast(regexp_extract({c}, 'urn:page:(-?[0-9]+)>', 1) as long)") for c in ("id", "refers_to")}
-    rows = whole.select(page["id"].alias("page_id"), F.col("type").alias("record_type"), page["refers_to"].alias("refers_to"), block.alias("block"))
-    return rows.withColumn("payload", payload_of(F.when(F.col("record_type") == "response", F.col("block")))).drop("block")
+    is_response = F.coalesce(F.col("type") == "response", F.lit(False))
+    whole = _with_segments(read_records(spark, folder)).withColumn("whole", _joined(F.col("parts"), is_response))
+    sound = _is_complete(F.col("whole.length")) & F.col("whole.data").isNotNull()
+    data = F.when(sound, F.col("whole.data")).otherwise(F.raise_error(F.concat(F.lit("incomplete record "), "id")))
+    page = {c: F.expr(f"try_cast(regexp_extract({c}, 'urn:page:(-?[0-9]+)>', 1) as long)").alias(n) for c, n in (("id", "page_id"), ("refers_to", "refers_to"))}
+    rows = whole.select(page["id"], F.col("type").alias("record_type"), page["refers_to"], data.alias("data"))
+    return rows.select("page_id", "record_type", "refers_to", F.when(F.col("record_type") == "response", F.col("data")).alias("payload"))
 
 
 def archive_round_trip(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from hashlib import sha1
 from zlib import crc32
 
 import numpy as np
@@ -135,6 +136,21 @@ def test_archives_give_back_every_page(spark):
     assert {r.id for r in lost.collect()} == {"<urn:page:3>", "<urn:page:7>"}
     with pytest.raises(ValueError):
         warc.unchunked(b"5\r\nabc")
+    assert warc.payload_of(b"HTTP/1.1 200 OK\r\n\r\nas it is") == b"as it is"
+
+
+def test_archived_pages_of_the_sample(spark, data_dir):
+    """Sizes, digests and revisits of every page, those of revisits taken from the page that they refer to."""
+    root = f"{data_dir}/sf0.001"
+    pages = {r.page_id: (r.html or "").encode() for r in spark.read.parquet(f"{root}/pages.parquet").collect()}
+    holder = {}
+    for page, payload in pages.items():
+        holder[payload] = max(page, holder.get(payload, page))
+    want = {}
+    for page, payload in pages.items():
+        revisit = len(payload) >= 1000 and holder[payload] != page
+        want[page] = (len(payload), sha1(payload).hexdigest(), "revisit" if revisit else "response", holder[payload] if revisit else None)
+    assert {r.page_id: tuple(r)[1:] for r in warc.archive_round_trip(spark, root).collect()} == want
 
 
 def test_url_rules_against_every_rule(spark):
