@@ -21,6 +21,7 @@ from math import factorial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanpanel.llm.marks import mark, with_mark
 from loanpanel.plans.sinks import stored
 
 #: Counters for each document; with two picked by a text, about one unique text in twenty is taken for a possible copy.
@@ -37,21 +38,15 @@ def _picks(text_hash: Column, counters: int) -> list[Column]:
 
 
 def _marks(hashes: DataFrame, counters: int) -> DataFrame:
-    """Count all of `hashes`, and keep a bit for each counter that is beyond one, in buckets."""
+    """Count all of `hashes`, and mark the counters that are beyond one."""
     counts = hashes.select(F.explode(F.array(*_picks(F.col("hash"), counters))).alias("counter")).groupBy("counter").count()
-    at = F.col("counter") + 1  # bitmap functions number bits from 1
-    bits = F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")
-    return stored(counts.where("count > 1").groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(bits), "copy-marks")
+    return stored(mark(counts.where("count > 1"), F.col("counter")), "copy-marks")
 
 
 def _possible_copies(rows: DataFrame, marks: DataFrame, counters: int) -> DataFrame:
     """Those `rows` whose `hash` has no counter at one."""
-    columns = rows.columns
     for pick in _picks(F.col("hash"), counters):
-        place = F.bitmap_bit_position(pick + 1)
-        byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-        rows = rows.withColumn("bucket", F.bitmap_bucket_number(pick + 1)).join(F.broadcast(marks), "bucket")
-        rows = rows.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(columns)
+        rows = with_mark(rows, pick, marks, "marked").where("marked").drop("marked")
     return rows
 
 

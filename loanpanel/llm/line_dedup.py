@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from loanpanel.llm import words as w
 from loanpanel.llm.edit_distance import within_edits
+from loanpanel.llm.marks import unused
 from loanpanel.plans.sinks import stored
 
 #: Most inserted, deleted or replaced bytes between two lines that count as one.
@@ -250,12 +251,15 @@ def _without(text: Column, numbers: Column) -> Column:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """`docs` with repeated lines taken out of `text`, and without rows of which nothing is left.
 
-    All columns stay; `n_chars`, where there is one, is counted anew for texts that changed.
+    All columns stay; `n_chars`, where there is one, is counted anew for texts
+    that changed. Null and empty texts stay as they are. Of rows that share an
+    id the same lines go, and an empty table stays empty.
     """
-    repeated = repeated_lines(docs).where("n_repeated > 0").select(F.col("doc_id").alias("repeated in"), "repeated").dropDuplicates(["repeated in"])
-    joined = docs.join(repeated, F.col("doc_id").eqNullSafe(F.col("repeated in")), "left")
-    changed = F.col("repeated").isNotNull()
-    out = joined.withColumn("text", _without(F.col("text"), F.col("repeated"))).where(~changed | F.col("text").rlike(r"\S"))
+    owner, lines = unused(docs, "owner"), unused(docs, "lines")
+    repeated = repeated_lines(docs).where("n_repeated > 0").select(F.col("doc_id").alias(owner), F.col("repeated").alias(lines)).dropDuplicates([owner])
+    joined = docs.join(repeated, F.col("doc_id").eqNullSafe(F.col(owner)), "left")
+    changed = F.col(lines).isNotNull()
+    out = joined.withColumn("text", _without(F.col("text"), F.col(lines))).where(~changed | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
     return out.select([F.col(f"`{c}`") for c in docs.columns])

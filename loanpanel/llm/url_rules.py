@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanpanel.llm.marks import unused
 from loanpanel.plans.sinks import stored
 
 #: host, path prefix, verdict
@@ -94,27 +95,26 @@ def judge(urls: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:
     if depth is None:
         return split.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(OTHERWISE)})
     # No rule looks further into a path than its own length, so URLs that agree so far share a verdict.
-    split = split.withColumn("path start", F.substring("path", 1, reach))
-    places = split.select("host", "path start").distinct()
+    start, best_rule = unused(split, "path start"), unused(split, "best")
+    split = split.withColumn(start, F.substring("path", 1, reach))
+    places = split.select("host", F.col(start).alias("path start")).distinct()
     labels = F.split("host", r"\.")
     levels = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, n, F.size(labels)), "."))
     looked_up = places.withColumn("level", F.explode(levels)).withColumn("key", _key(F.col("level"), F.col("path start")))
-    seekers = looked_up.select("key", "host", "path start", "level", F.lit(2).alias("turn"), F.lit(None).cast("int").alias("depth"), F.lit(None).cast("string").alias("rule"), F.lit(None).cast("string").alias("verdict"))
-    openers = nested.select("key", F.lit(None).cast("string").alias("host"), F.lit(None).cast("string").alias("path start"), F.lit(None).cast("string").alias("level"), F.lit(1).alias("turn"), F.col("depth").cast("int").alias("depth"), "rule", "verdict")
+    # Hosts under one domain look the same keys up, so each key is swept once.
+    seekers = looked_up.select("key", "path start", "level").distinct().select("key", "path start", "level", F.lit(2).alias("turn"), F.lit(None).cast("int").alias("depth"), F.lit(None).cast("string").alias("rule"), F.lit(None).cast("string").alias("verdict"))
+    openers = nested.select("key", F.lit(None).cast("string").alias("path start"), F.lit(None).cast("string").alias("level"), F.lit(1).alias("turn"), F.col("depth").cast("int").alias("depth"), "rule", "verdict")
     entry = F.struct("key", "rule", "verdict")
     slots = {f"slot {d}": F.when(F.col("depth") == d, entry) for d in range(1, depth + 1)}
     swept = _carried(_in_order(seekers.unionByName(openers), "url-keys"), slots, "last").where("turn = 2")
     # A slot may still hold a rule that has ended; only those that the key starts with are open.
     inner = F.coalesce(*[F.when(F.startswith(F.col("key"), F.col(f"`slot {d}`.key")), F.col(f"slot {d}")) for d in range(depth, 0, -1)])
-    best = (
-        swept.withColumn("open", inner)
-        .where("open is not null")
-        .groupBy("host", "path start")
-        .agg(F.max(F.struct(F.length("open.rule").alias("size"), F.length("level").alias("host size"), F.col("open.rule").alias("rule"), F.col("open.verdict").alias("verdict"))).alias("best"))
-    )
-    judged = split.drop("rule", "verdict").join(best, ["host", "path start"], "left")
+    answers = swept.withColumn("open", inner).where("open is not null").select("level", "path start", "open")
+    found = F.struct(F.length("open.rule").alias("size"), F.length("level").alias("host size"), F.col("open.rule").alias("rule"), F.col("open.verdict").alias("verdict"))
+    best = looked_up.join(answers, ["level", "path start"]).groupBy("host", F.col("path start").alias(start)).agg(F.max(found).alias(best_rule))
+    judged = split.drop("rule", "verdict").join(best, ["host", start], "left")
     kept = [c for c in urls.columns if c not in ("host", "path", "rule", "verdict")]
-    return judged.select(*[F.col(f"`{c}`") for c in kept], "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(OTHERWISE)).alias("verdict"))
+    return judged.select(*[F.col(f"`{c}`") for c in kept], "host", "path", F.col(f"`{best_rule}`.rule").alias("rule"), F.coalesce(F.col(f"`{best_rule}`.verdict"), F.lit(OTHERWISE)).alias("verdict"))
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:

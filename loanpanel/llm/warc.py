@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanpanel.llm.marks import mark, with_mark
 from loanpanel.llm.words import pieces_of
 from loanpanel.plans.sinks import scratch_path, stored
 
@@ -32,6 +33,8 @@ FILE_RECORDS = 2_000
 REVISIT_BYTES = 1_000
 #: Most bytes of records that a reading task hands on at once.
 BATCH_BYTES = 1 << 20
+#: Bits that stand for the ids of revisits; 8 MB at most.
+MARKS = 1 << 26
 #: All pages carry one date, as the table has none.
 DATE = b"2024-01-01T00:00:00Z"
 
@@ -103,8 +106,13 @@ def with_revisits(pages: DataFrame) -> DataFrame:
     html = F.coalesce("html", F.lit(""))
     known = pages.select("page_id", F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("size")).where(F.col("size") >= REVISIT_BYTES)
     holders = known.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = known.join(holders, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
-    return pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest")).join(revisits, "page_id", "left")
+    revisits = stored(known.join(holders, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct(), "revisits")
+    # Only pages whose id may be that of a revisit are joined; all others stay where they are.
+    number = F.pmod(F.xxhash64("page_id"), F.lit(MARKS))
+    rows = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"))
+    rows = with_mark(rows, number, stored(mark(revisits, number), "revisit-marks"), "marked")
+    joined = rows.where("marked").drop("marked").join(revisits, "page_id", "left")
+    return rows.where("not marked").drop("marked").withColumn("refers_to", F.lit(None).cast("long")).unionByName(joined)
 
 
 def write_archive(pages: DataFrame, folder: str) -> None:
