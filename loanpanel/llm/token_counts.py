@@ -2,13 +2,14 @@
 
 Totals are never recomputed. A batch of changes is reduced to signed sums and
 appended to a ledger under the batch's name; totals are sums over the ledger.
-Committing a batch again adds the same rows again, and equal rows of one batch
-count once, so a retried or repeated commit changes nothing.
+Only a batch's last commit counts, so a retried commit changes nothing, and one
+with other changes takes the place of the first.
 """
 
 from __future__ import annotations
 
 import os
+import time
 
 import pyarrow as pa
 import tiktoken
@@ -62,18 +63,21 @@ def revisions(before: DataFrame, after: DataFrame) -> DataFrame:
 def commit(changes: DataFrame, ledger: str, batch: str) -> None:
     """Append the signed sums of one batch of changes to the ledger at the path `ledger`.
 
-    A batch's name stands for one fixed set of changes. Groups may have null
-    keys; a null token count adds nothing, and groups that come out at nothing
-    are left out.
+    Groups may have null keys; a null token count adds nothing, and groups that
+    come out at nothing are left out. A batch without changes is committed too.
     """
     sums = changes.groupBy(*GROUP).agg(F.sum("docs").alias("docs"), F.sum(F.coalesce("tokens", F.lit(0))).alias("tokens"))
-    sums.where("docs != 0 or tokens != 0").withColumn("batch", F.lit(batch)).write.mode("append").parquet(ledger)
+    nothing = changes.sparkSession.createDataFrame([(None, None, None, 0, 0)], "source string, lang string, tokenizer string, docs long, tokens long")
+    rows = sums.where("docs != 0 or tokens != 0").unionByName(nothing)
+    rows.withColumns({"batch": F.lit(batch), "committed": F.lit(time.time_ns())}).write.mode("append").parquet(ledger)
 
 
 def totals(spark: SparkSession, ledger: str) -> DataFrame:
-    """Documents and tokens of each group over every committed batch; emptied groups are left out."""
-    once = spark.read.parquet(ledger).distinct()
-    return once.groupBy(*GROUP).agg(F.sum("docs").alias("n_docs"), F.sum("tokens").alias("n_tokens")).where("n_docs != 0 or n_tokens != 0")
+    """Documents and tokens of each group over the last commit of every batch; emptied groups are left out."""
+    rows = spark.read.parquet(ledger)
+    last = rows.groupBy("batch").agg(F.max("committed").alias("committed"))
+    counted = rows.join(last, ["batch", "committed"]).groupBy(*GROUP).agg(F.sum("docs").alias("n_docs"), F.sum("tokens").alias("n_tokens"))
+    return counted.where("n_docs != 0 or n_tokens != 0")
 
 
 def token_totals(spark: SparkSession, root: str) -> DataFrame:

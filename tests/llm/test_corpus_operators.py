@@ -10,6 +10,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loanpanel.llm import line_dedup, ngram_join, token_counts, token_files, url_rules, warc
@@ -198,3 +199,8 @@ def test_totals_follow_signed_changes_and_ignore_repeated_commits(spark):
         token_counts.commit(token_counts.revisions(first.where("lang = 'de'"), after), ledger, "recount")
     got = {(r.source, r.lang, r.tokenizer): (r.n_docs, r.n_tokens) for r in token_counts.totals(spark, ledger).collect()}
     assert got == {("a", "en", "v1"): (1, 10), ("b", "en", "v1"): (1, 0), (None, "de", "v2"): (1, 6)}
+    # A batch committed with other changes, or none, replaces what it was.
+    token_counts.commit(token_counts.revisions(first.where("lang = 'de'"), after.withColumn("n_tokens", F.lit(9))), ledger, "recount")
+    token_counts.commit(token_counts.deletes(first.limit(0)), ledger, "removal")
+    got = {(r.source, r.lang, r.tokenizer): (r.n_docs, r.n_tokens) for r in token_counts.totals(spark, ledger).collect()}
+    assert got == {("a", "en", "v1"): (2, 15), ("b", "en", "v1"): (1, 0), (None, "de", "v2"): (1, 9)}
