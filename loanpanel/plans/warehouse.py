@@ -1,14 +1,17 @@
 """A stored loan table that grows with the deliveries.
 
-The table lies under one folder: ``loans``, partitioned by file quarter and
-delivery folder, and ``loads``, the log of the file pairs in it. A load takes
-the pairs that the log lacks, or whose files have arrived again since, and
-writes exactly their partitions. The log is written last, so a load that was
-cut short is simply done again and leaves no loan twice.
+The table lies under one folder: ``loans``, partitioned by load, file quarter
+and delivery folder, and ``loads``, the log of the file pairs in it. A load takes
+the pairs that the log lacks, or whose files have arrived again since, and adds
+partitions for exactly these. The log is written last and says which load of a
+pair counts, so readers never see half a load, and one that was cut short is
+simply done again. Nothing is overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,22 +27,22 @@ PARTITIONS = ["fileQuarter", "fileFolder"]
 
 
 def _loads(spark: SparkSession, folder: str) -> DataFrame:
-    """When the files of each loaded pair had arrived."""
-    schema = "folder string, quarter string, arrived timestamp"
+    """The load that counts for each pair, and when its files had arrived."""
+    schema = "folder string, quarter string, arrived timestamp, load string"
     try:
         log = spark.read.schema(schema).parquet(f"{folder}/loads")
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
         log = spark.createDataFrame([], schema)
-    return log.groupBy(*PAIR).agg(F.max("arrived").alias("loaded"))
+    return log.groupBy(*PAIR).agg(F.max("arrived").alias("loaded"), F.max_by("load", "arrived").alias("load"))
 
 
 def pairs_to_load(feed: Feed, folder: str) -> DataFrame:
     """File pairs of the regular deliveries that are new or have arrived again: folder, quarter, arrived and their paths."""
     files = landing.data_files(feed.listing).filter(F.col("folder").rlike(REGULAR_FOLDERS))
     pairs = files.groupBy(*PAIR).agg(F.max("arrived").alias("arrived"), F.collect_set("path").alias("paths"))
-    return pairs.join(_loads(feed.spark, folder), PAIR, "left").filter("loaded is null or arrived > loaded").drop("loaded")
+    return pairs.join(_loads(feed.spark, folder), PAIR, "left").filter("loaded is null or arrived > loaded").drop("loaded", "load")
 
 
 def _only(lines: DataFrame, paths: DataFrame) -> DataFrame:
@@ -60,14 +63,17 @@ def load_deliveries(feed: Feed, folder: str) -> DataFrame:
     paths = todo.select(F.explode("paths").alias("path"))
     new = Feed(feed.spark, _only(feed.orig_lines, paths), _only(feed.perf_lines, paths), feed.listing, feed.rules, feed.levels, feed.as_of)
     static = F.col("fileStatic")
-    loans = Book(new).loan_table().withColumns({"fileQuarter": quarter_of(name_of(static)), "fileFolder": folder_of(static)})
+    load = F.lit(f"load-{uuid.uuid4().hex}")
+    loans = Book(new).loan_table().withColumns({"load": load, "fileQuarter": quarter_of(name_of(static)), "fileFolder": folder_of(static)})
     # Few files for each partition, yet no task with more than its share of a large one.
     even = loans.hint("rebalance", *PARTITIONS).sortWithinPartitions(*PARTITIONS, "lnId")
-    even.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(f"{folder}/loans")
-    todo.select(*PAIR, "arrived").write.mode("append").parquet(f"{folder}/loads")
+    even.write.mode("append").partitionBy("load", *PARTITIONS).parquet(f"{folder}/loans")
+    todo.select(*PAIR, "arrived", load.alias("load")).write.mode("append").parquet(f"{folder}/loads")
     return todo
 
 
 def read_loans(spark: SparkSession, folder: str) -> DataFrame:
     """The stored loan table with its file quarter and folder; a filter on either reads only what it names."""
-    return spark.read.parquet(f"{folder}/loans")
+    current = _loads(spark, folder).select("load", F.col("quarter").alias("fileQuarter"), F.col("folder").alias("fileFolder"))
+    table = spark.read.parquet(f"{folder}/loans")
+    return table.join(current, ["load", *PARTITIONS], "left_semi").select([c for c in table.columns if c != "load"])

@@ -55,7 +55,7 @@ def test_each_load_writes_only_what_is_new(spark, data_dir, tmp_path):
     reload = changed(feed.listing.withColumn("arrived", again), fewer)
     assert load_deliveries(reload, folder).count() == 1
     after = files(folder)
-    assert sum(after[p] != both[p] for p in both) == 1
+    assert {p: after[p] for p in both} == both and len(after) == len(both) + 1
     assert content(read_loans(spark, folder)) == content(Book(reload).loan_table())
 
 
