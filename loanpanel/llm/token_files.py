@@ -12,9 +12,7 @@ a document's place in the whole corpus is its part's base plus its offset.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
-from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -24,83 +22,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanpanel.llm import words as w
-from loanpanel.llm.pieces import Remembered
+from loanpanel.llm.word_ids import WordIds
 from loanpanel.plans.sinks import scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 NO_ID = np.iinfo(np.int64).min  # stands for a null document id
 _READ_TOKENS = 1 << 21
-#: What the vocabulary's tokens at the end of a word end with.
-WORD_END = "</w>"
-_WORDS_AT_ONCE = 200
 
-#: A word and the punctuation after it, which the vocabulary always splits.
-_WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([.,;:!?]+)")
+_ENCODERS: dict[str, WordIds] = {}
 
-#: Python splits at these control characters, but the vocabulary does not count them as white space.
-_NO_SPACE = re.compile("[\x1c-\x1f]")
 
-_ENCODERS: dict[str, tuple[Remembered, np.dtype]] = {}
-
-
-def _words(text: str) -> list[str]:
-    """A text's words as white space separates them."""
-    return [x.decode() for x in text.encode().split()] if _NO_SPACE.search(text) else text.split()
-
-
-def _stays_letter(letter: str) -> bool:
-    """Whether the vocabulary's normal form ends in a letter too, not in an accent that would join the punctuation after it."""
-    return letter.isascii() or normalize("NFC", letter).lower().isalpha()
-
-
-def _parts(piece: str) -> tuple[str, ...]:
-    """A piece of text as parts that are encoded alike, whatever they stand next to, in as few forms as possible."""
-    parts = m.groups() if (m := _WORD_AND_MARKS.fullmatch(piece)) and _stays_letter(m[1][-1]) else (piece,)
-    return (parts[0].lower(), *parts[1:]) if parts[0].isascii() and parts[0].isalpha() else parts
-
-
-def _encoder(definition: str) -> tuple[Remembered, np.dtype]:
-    """White-space separated words and their ids in the files' integer type; kept while a worker lives.
-
-    The vocabulary drops white space and never joins across it, so a text's
-    ids are those of its words one after another.
-    """
+def _encoder(definition: str) -> WordIds:
+    """The encoder of a tokenizer; kept while a worker lives, so that it knows most words of the next task."""
     if definition not in _ENCODERS:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition)
-        kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        ends = np.zeros(tokenizer.get_vocab_size(), bool)
-        ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
-
-        def ids_of(texts: list[str]) -> list[np.ndarray]:
-            return [np.array(e.ids, kind) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-        def encode_words(new: list[str]) -> list[bytes]:
-            """Letters alone are one word to the vocabulary, so many are encoded as one text and told apart by their ends."""
-            done = {}
-            plain = [x for x in new if x.isalpha()]
-            rows = [plain[i : i + _WORDS_AT_ONCE] for i in range(0, len(plain), _WORDS_AT_ONCE)]
-            for row, ids in zip(rows, ids_of([" ".join(r) for r in rows]), strict=True):
-                cuts = ((np.flatnonzero(ends[ids]) + 1) * kind.itemsize).tolist()
-                if len(cuts) == len(row):  # else one falls apart when its letters are normalized
-                    data = ids.tobytes()
-                    done.update(zip(row, (data[a:b] for a, b in zip([0, *cuts[:-1]], cuts, strict=True)), strict=True))
-            rest = [x for x in new if x not in done]
-            done.update(zip(rest, (ids.tobytes() for ids in ids_of(rest)), strict=True))
-            return [done[x] for x in new]
-
-        words = Remembered(encode_words)
-
-        def encode(pieces: list[str]) -> list[bytes]:
-            split = [_parts(p) for p in pieces]
-            words.learn(split)
-            return [b"".join([words[x] for x in parts]) for parts in split]
-
         _ENCODERS.clear()
-        _ENCODERS[definition] = Remembered(encode), kind
+        _ENCODERS[definition] = WordIds(definition)
     return _ENCODERS[definition]
 
 
@@ -117,8 +54,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
         definition = f.read()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, kind = _encoder(definition)
-        end = np.array([end_id], kind).tobytes()
+        encoder = _encoder(definition)
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         task = TaskContext.get()
@@ -129,23 +65,20 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
         for batch in batches:
             out = out or store.open_output_stream(f"{name}.tokens.{attempt}")
             ids.append(np.array(batch["doc_id"].fill_null(int(NO_ID)), np.int64))
-            for column in w.pieces_of(batch["text"], 1 << 22):
-                texts = [_words(t or "") for t in column.to_pylist()]
-                known.learn(texts)
-                for words in texts:
-                    coded = b"".join([known[x] for x in words]) + end
-                    lengths.append(len(coded) // kind.itemsize)
-                    out.write(coded)
+            for texts in w.pieces_of(batch["text"], 1 << 22):
+                coded, sizes = encoder.encode(texts, end_id)
+                lengths.append(sizes)
+                out.write(coded.tobytes())
         if out is None:
             return
         out.close()
-        offsets = np.r_[0, np.cumsum(lengths)].astype("<u8")
+        offsets = np.r_[0, np.cumsum(np.concatenate(lengths))].astype("<u8")
         for what, data in (("offsets", offsets), ("documents", np.concatenate(ids).astype("<i8"))):
             with store.open_output_stream(f"{name}.{what}.{attempt}") as f:
                 f.write(data.tobytes())
         for what in ("tokens", "offsets", "documents"):
             store.move(f"{name}.{what}.{attempt}", f"{name}.{what}")
-        yield pa.RecordBatch.from_pydict({"part": [part], "n_docs": [len(lengths)], "n_tokens": [int(offsets[-1])], "token_bytes": [kind.itemsize]})
+        yield pa.RecordBatch.from_pydict({"part": [part], "n_docs": [len(offsets) - 1], "n_tokens": [int(offsets[-1])], "token_bytes": [encoder.kind.itemsize]})
 
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     parts = ordered.mapInArrow(write, "part long, n_docs long, n_tokens long, token_bytes long")

@@ -87,10 +87,11 @@ def find_words(raw: np.ndarray, offsets: np.ndarray, inside: np.ndarray = BLANK_
     before[edges] = False
     after[edges - 1] = False
     start, end = np.flatnonzero(is_in & ~before), np.flatnonzero(is_in & ~after) + 1
-    return Words(data, start, end, _hash_words(data, start, end), np.searchsorted(start, offsets))
+    return Words(data, start, end, hash_words(data, start, end), np.searchsorted(start, offsets))
 
 
-def _hash_words(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def hash_words(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash for the bytes of each word; eight more bytes must follow the last word in `data`."""
     eights = np.ndarray((max(0, len(data) - 7),), "<u8", data, strides=(1,))
     size = end - start
     h = mix((eights[start] & _KEEP[np.minimum(size, 8)]) + _STEP * size.astype(np.uint64)) if len(start) else np.zeros(0, np.uint64)
