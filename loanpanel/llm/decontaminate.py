@@ -13,11 +13,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanpanel.llm import words as w
 from loanpanel.llm.fm_index import GAP, FMIndex
+from loanpanel.plans.sinks import stored
 
 #: Neighbouring words of an item that count as its passage; a shorter item is one passage.
 WINDOW = 13
@@ -40,20 +43,18 @@ class Passages(NamedTuple):
     items: list[str]
 
 
-def passages_of(items: list[tuple[str, str | None]], window: int = WINDOW) -> Passages:
-    texts = pa.array([t for _, t in items], pa.string())
+def passages_of(ids: list[str], texts: pa.Array, window: int = WINDOW) -> Passages:
     words = w.find_words(*w.text_bytes(texts), w.LETTERS_AND_DIGITS)
     vocabulary = np.unique(words.hash)
-    symbol = np.searchsorted(vocabulary, words.hash) + 1
-    rows, length, item = [], [], []
-    for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
-        n = min(window, b - a)
-        for start in range(a, b - n + 1) if n else ():
-            rows.append(np.pad(symbol[start : start + n], (0, window - n), constant_values=GAP))
-            length.append(n)
-            item.append(i)
-    table = np.array(rows, np.int64).reshape(-1, window)
-    return Passages(vocabulary, table, np.array(length, np.int64), np.array(item, np.int64), [str(i) for i, _ in items])
+    symbol = np.r_[np.searchsorted(vocabulary, words.hash) + 1, np.full(window, GAP)]
+    n_words = np.diff(words.first)
+    times = np.where(n_words > 0, np.maximum(n_words - window, 0) + 1, 0)
+    item = np.repeat(np.arange(len(ids)), times)
+    start = words.first[item] + np.arange(len(item)) - np.repeat(np.cumsum(times) - times, times)
+    length = np.minimum(window, n_words[item])
+    place = np.arange(window)
+    symbols = np.where(place < length[:, None], symbol[start[:, None] + place], GAP)
+    return Passages(vocabulary, symbols, length, item, ids)
 
 
 def _runs(symbol: np.ndarray, text_of: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -113,50 +114,57 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def search_block(passages: Passages, text: Column, before: Column) -> Column:
-    """What one block of benchmark items adds to the findings `before` of a text column."""
+def stored_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> list[str]:
+    """Benchmark items (item_id, text) as files of about `block_chars` in the shared folder, written by Spark."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")).where("item_id is not null")
+    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = items.repartition(max(1, -(-chars // block_chars)))
+    return sorted(stored(blocks, "benchmark-blocks").inputFiles())
+
+
+_IN_HAND: dict[str, Passages] = {}
+
+
+def _block(file: str) -> Passages:
+    """Passages of one stored block; a worker holds one block at a time."""
+    if file not in _IN_HAND:
+        _IN_HAND.clear()
+        store, path = fs.FileSystem.from_uri(file)
+        items = pq.read_table(path, filesystem=store).combine_chunks()
+        _IN_HAND[file] = passages_of(items["item_id"].to_pylist(), pa.concat_arrays([pa.array([], pa.string()), *items["text"].chunks]))
+    return _IN_HAND[file]
+
+
+def search_blocks(files: list[str], text: Column) -> Column:
+    """What a text column holds of the benchmark items in these files."""
 
     @F.arrow_udf(FOUND)
-    def found(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        counts, at, first, last, item = _find(texts, passages)
+    def found(texts: pa.Array) -> pa.Array:
         spans: dict[int, set] = {}
         items: dict[int, set] = {}
-        for t, a, b, i in zip(at.tolist(), first.tolist(), last.tolist(), item.tolist(), strict=True):
-            spans.setdefault(t, set()).add((a, b))
-            items.setdefault(t, set()).add(passages.items[i])
+        for file in files:
+            passages = _block(file)
+            counts, at, first, last, item = _find(texts, passages)
+            for t, a, b, i in zip(at.tolist(), first.tolist(), last.tolist(), item.tolist(), strict=True):
+                spans.setdefault(t, set()).add((a, b))
+                items.setdefault(t, set()).add(passages.items[i])
         rows = []
-        for t, (n, old) in enumerate(zip(counts.tolist(), earlier.to_pylist(), strict=True)):
-            known = old or {"spans": [], "items": []}
-            merged = merge_spans([*((s["first"], s["last"]) for s in known["spans"]), *spans.get(t, ())])
-            rows.append({"n_words": n, "spans": [{"first": a, "last": b} for a, b in merged], "items": sorted({*known["items"], *items.get(t, ())})})
+        for t, n in enumerate(counts.tolist()):
+            merged = merge_spans(list(spans.get(t, ())))
+            rows.append({"n_words": n, "spans": [{"first": a, "last": b} for a, b in merged], "items": sorted(items.get(t, ()))})
         return pa.array(rows, _FOUND)
 
-    return found.asNondeterministic()(text, before)
-
-
-def blocks_of(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> list[list[tuple[str, str | None]]]:
-    """Benchmark items (item_id, text) in blocks of at most about `block_chars`, read one partition after another."""
-    blocks, size = [[]], 0
-    for row in benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("item_id is not null").toLocalIterator():
-        if size and size + len(row.text or "") > block_chars:
-            blocks.append([])
-            size = 0
-        blocks[-1].append((row.item_id, row.text))
-        size += len(row.text or "")
-    return blocks
+    return found.asNondeterministic()(text)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", name: str = "found", block_chars: int = BLOCK_CHARS) -> DataFrame:
     """`docs` and a struct column `name`: words of the text, merged spans of passages, and their items.
 
     Null and empty texts and items have no words. Repeated items count once,
-    items without an id not at all. An empty benchmark finds nothing.
+    items without an id not at all. An empty benchmark finds nothing. The
+    benchmark may be of any size: tasks read one block of it after another.
     """
-    column = F.lit(None).cast(FOUND)
-    out = docs.withColumn(name, column)
-    for block in blocks_of(benchmark, block_chars):
-        out = out.withColumn(name, search_block(passages_of(block), F.col(text), F.col(f"`{name}`")))
-    return out
+    return docs.withColumn(name, search_blocks(stored_blocks(benchmark, block_chars), F.col(text)))
 
 
 def hit_words(found: str) -> Column:
