@@ -4,6 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from helpers import small_feed
+
 from loanpanel.functions.loan import loan_bucket
 from loanpanel.operators.validate import validate
 from loanpanel.rules import FieldRule, Layout
@@ -90,3 +92,12 @@ def test_quotes_come_off_whatever_they_enclose(spark):
     df = frame(spark, ['"a\u2028b"|"c|\nd"|e', '"a"|\x00|"', '\x00|"|"|b"c', 'a|b"|c', '"a|b"|c"|d'])
     got = {r.line_no: (r.a, r.b, r.c) for r in lines.scan(df, TEXT3).collect()}
     assert got == {1: ("a\u2028b", "c|\nd", "e"), 2: ("a", "\x00", '"'), 3: ("\x00", "|", 'b"c'), 4: ("a", 'b"', "c"), 5: ("a|b", 'c"', "d")}
+
+
+def test_filters_on_validated_fields_do_not_repeat_the_split(spark, rules):
+    feed = small_feed(spark, rules, {}, {"/f/std/loans_time_2018Q1.txt": ["A|201801|1000|3|1|359|||||4|0" + "|" * 20]})
+    splits = lambda rows: rows._jdf.queryExecution().optimizedPlan().toString().count("split(")
+    rows = feed.monthly.select("lnId", "month", "dq")
+    serious = rows.filter("dq >= 3 and month > date'2017-01-01'")
+    assert splits(serious) == splits(rows)
+    assert serious.count() == 1
