@@ -7,6 +7,8 @@ import re
 from helpers import small_feed
 
 from loanpanel.operators.feed_checks import rows_after_payoff
+from loanpanel.plans import jobs
+from loanpanel.plans.book import Book
 
 LINE = "A|201801|1000|0|1|359|||||4|0" + "|" * 20
 
@@ -23,3 +25,20 @@ def test_rows_after_payoff_meet_by_month(spark, rules):
     """Joined by loan alone, one task would get all rows of a loan that is reported very often."""
     joins = re.findall(r"Join Inner.*", plan_of(rows_after_payoff(monthly(spark, rules))))
     assert len(joins) == 1 and re.search(r"\(month#\d+ = month#\d+\)", joins[0])
+
+
+def test_stored_loan_table_computes_its_rows_once(spark, data_dir, monkeypatch):
+    computed = spark.sparkContext.accumulator(0)
+    loan_table = Book.loan_table
+
+    def counted(parts):
+        for part in parts:
+            computed.add(part.num_rows)
+            yield part
+
+    def counted_table(book):
+        table = loan_table(book)
+        return table.mapInArrow(counted, table.schema)
+
+    monkeypatch.setattr(Book, "loan_table", counted_table)
+    assert jobs.stored_loan_table(spark, str(data_dir / "sf0.001")).count() == computed.value > 0
