@@ -42,3 +42,8 @@ def test_stored_loan_table_computes_its_rows_once(spark, data_dir, monkeypatch):
 
     monkeypatch.setattr(Book, "loan_table", counted_table)
     assert jobs.stored_loan_table(spark, str(data_dir / "sf0.001")).count() == computed.value > 0
+
+
+def test_scan_tasks_take_small_shares_of_a_file(spark, data_dir):
+    own = jobs.feed(spark, str(data_dir / "sf0.001")).spark
+    assert own.conf.get("spark.sql.files.maxPartitionBytes") == "32m"
