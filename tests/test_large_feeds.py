@@ -7,8 +7,9 @@ import re
 from helpers import small_feed
 
 from loanpanel.operators.feed_checks import rows_after_payoff
+from loanpanel.operators.history import loan_months, numbered_history
 from loanpanel.plans import jobs
-from loanpanel.plans.book import Book
+from loanpanel.plans.book import MONTHLY_LOAN, Book
 
 LINE = "A|201801|1000|0|1|359|||||4|0" + "|" * 20
 
@@ -27,6 +28,17 @@ def test_rows_after_payoff_meet_by_month(spark, rules):
     assert len(joins) == 1 and re.search(r"\(month#\d+ = month#\d+\)", joins[0])
 
 
+def test_scan_tasks_take_small_shares_of_a_file(spark, data_dir):
+    own = jobs.feed(spark, str(data_dir / "sf0.001")).spark
+    assert own.conf.get("spark.sql.files.maxPartitionBytes") == "32m"
+
+
+def test_months_are_parsed_before_they_are_filtered_or_joined(spark, rules):
+    rows = monthly(spark, rules)
+    for df in (loan_months(rows, MONTHLY_LOAN), numbered_history(rows, MONTHLY_LOAN)):
+        assert not [line for line in plan_of(df).splitlines() if "Filter" in line and "make_date" in line]
+
+
 def test_stored_loan_table_computes_its_rows_once(spark, data_dir, monkeypatch):
     computed = spark.sparkContext.accumulator(0)
     loan_table = Book.loan_table
@@ -42,8 +54,3 @@ def test_stored_loan_table_computes_its_rows_once(spark, data_dir, monkeypatch):
 
     monkeypatch.setattr(Book, "loan_table", counted_table)
     assert jobs.stored_loan_table(spark, str(data_dir / "sf0.001")).count() == computed.value > 0
-
-
-def test_scan_tasks_take_small_shares_of_a_file(spark, data_dir):
-    own = jobs.feed(spark, str(data_dir / "sf0.001")).spark
-    assert own.conf.get("spark.sql.files.maxPartitionBytes") == "32m"
