@@ -111,6 +111,12 @@ def test_passages_are_cut_out_of_documents_that_stay(spark):
     assert kept.schema == docs.schema and {tuple(r) for r in kept.collect()} == {(0, cut, len(cut)), (1, texts[1], 7), (3, None, 7)}
 
 
+def test_passages_are_found_and_cut_in_one_python_step(spark):
+    docs = spark.createDataFrame([(1, "one two three four")], "doc_id long, text string")
+    kept = decontaminate.drop_contaminated(docs, spark.createDataFrame([("a", "one two three")], "item_id string, text string"))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def brute_quality(text: str | None) -> tuple[int, ...]:
     text = text or ""
     ws = re.findall("[^\x20\x09-\x0d]+", text)
