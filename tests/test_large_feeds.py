@@ -8,12 +8,16 @@ from helpers import small_feed
 
 from loanpanel.operators.feed_checks import rows_after_payoff
 from loanpanel.operators.history import loan_months, numbered_history
+from loanpanel.operators.model import labelled_rows
 from loanpanel.plans import jobs
 from loanpanel.plans.book import MONTHLY_LOAN, Book
 
 LINE = "A|201801|1000|0|1|359|||||4|0" + "|" * 20
 
 
+ORIG_LINE = "746|201607|N|204606|10420|000|1|P|77|29|200000|80|4.5|R|N|FRM|AO|SF|60400|{}|N|360|02|Bank|Serv X|||9||2|N"
+
+
 def plan_of(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
@@ -54,3 +58,20 @@ def test_stored_loan_table_computes_its_rows_once(spark, data_dir, monkeypatch):
 
     monkeypatch.setattr(Book, "loan_table", counted_table)
     assert jobs.stored_loan_table(spark, str(data_dir / "sf0.001")).count() == computed.value > 0
+
+
+def month_line(loan: str, month: str, status: str = "0", disaster: str = "") -> str:
+    fields = LINE.split("|")
+    fields[0], fields[1], fields[3], fields[28] = loan, month, status, disaster
+    return "|".join(fields)
+
+
+def paired_book(spark, rules, loans: str, months: list[str]) -> Book:
+    return Book(small_feed(spark, rules, {"/f/std/loans_2016Q3.txt": [ORIG_LINE.format(x) for x in loans]}, {"/f/std/loans_time_2016Q3.txt": months}))
+
+
+def test_early_defaults_are_labelled_in_one_pass_over_the_months(spark, rules):
+    months = [month_line("A", "201608", "3"), month_line("A", "201609"), month_line("B", "201901", "3"), month_line("C", "201608"), month_line("E", "201608", "3", "Y"), month_line("F", "201608", "RA")]
+    rows = labelled_rows(paired_book(spark, rules, "AABCDEF", months))
+    assert sorted((r.lnId, r.label) for r in rows.collect()) == [("A", 1.0), ("A", 1.0), ("B", 0.0), ("C", 0.0), ("E", 0.0), ("F", 1.0)]
+    assert len(re.findall(r"(?:LogicalRDD|LocalRelation) \[path#", plan_of(rows))) == 2
