@@ -7,7 +7,7 @@ import re
 from helpers import small_feed
 
 from loanpanel.operators.feed_checks import rows_after_payoff
-from loanpanel.operators.history import loan_months, numbered_history
+from loanpanel.operators.history import last_foreclosures, loan_months, numbered_history
 from loanpanel.operators.model import labelled_rows
 from loanpanel.plans import jobs
 from loanpanel.plans.book import MONTHLY_LOAN, Book
@@ -70,6 +70,11 @@ def paired_book(spark, rules, loans: str, months: list[str]) -> Book:
     return Book(small_feed(spark, rules, {"/f/std/loans_2016Q3.txt": [ORIG_LINE.format(x) for x in loans]}, {"/f/std/loans_time_2016Q3.txt": months}))
 
 
+def test_foreclosures_are_found_without_sorting_whole_histories(spark, rules):
+    plan = last_foreclosures(monthly(spark, rules), MONTHLY_LOAN, "zbUpb")._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"\w+Aggregate", plan)[-1] == "HashAggregate"  # the one next to the scan
+
+
 def test_early_defaults_are_labelled_in_one_pass_over_the_months(spark, rules):
     months = [month_line("A", "201608", "3"), month_line("A", "201609"), month_line("B", "201901", "3"), month_line("C", "201608"), month_line("E", "201608", "3", "Y"), month_line("F", "201608", "RA")]
     rows = labelled_rows(paired_book(spark, rules, "AABCDEF", months))
