@@ -80,3 +80,11 @@ def test_early_defaults_are_labelled_in_one_pass_over_the_months(spark, rules):
     rows = labelled_rows(paired_book(spark, rules, "AABCDEF", months))
     assert sorted((r.lnId, r.label) for r in rows.collect()) == [("A", 1.0), ("A", 1.0), ("B", 0.0), ("C", 0.0), ("E", 0.0), ("F", 1.0)]
     assert len(re.findall(r"(?:LogicalRDD|LocalRelation) \[path#", plan_of(rows))) == 2
+
+
+def test_loan_table_collects_failed_fields_instead_of_counting_each(spark, rules):
+    months = [month_line("A", "201608", "?"), month_line("A", "201609"), month_line("A", "bad", "?")]
+    table = paired_book(spark, rules, "A", months).loan_table()
+    counts = {q.field: q.cntFail for q in table.first().qa}
+    assert (counts["dqStat"], counts["dq"], counts["month"]) == (2, 2, 1)
+    assert plan_of(table).count("array_contains(failed") == 0
