@@ -7,7 +7,7 @@ import re
 from helpers import small_feed
 
 from loanpanel.operators.feed_checks import rows_after_payoff
-from loanpanel.operators.history import last_foreclosures, loan_months, numbered_history
+from loanpanel.operators.history import foreclosure_resolution, last_foreclosures, loan_months, numbered_history
 from loanpanel.operators.model import labelled_rows
 from loanpanel.plans import jobs
 from loanpanel.plans.book import MONTHLY_LOAN, Book
@@ -75,6 +75,10 @@ def test_foreclosures_are_found_without_sorting_whole_histories(spark, rules):
     assert re.findall(r"\w+Aggregate", plan)[-1] == "HashAggregate"  # the one next to the scan
 
 
+def test_every_loan_has_a_foreclosure_outcome(spark, rules):
+    assert [(r.lnId, r.fclMonth.year, r.fclLoss) for r in foreclosure_resolution(monthly(spark, rules)).collect()] == [("A", 1970, 0.0)]
+
+
 def test_early_defaults_are_labelled_in_one_pass_over_the_months(spark, rules):
     months = [month_line("A", "201608", "3"), month_line("A", "201609"), month_line("B", "201901", "3"), month_line("C", "201608"), month_line("E", "201608", "3", "Y"), month_line("F", "201608", "RA")]
     rows = labelled_rows(paired_book(spark, rules, "AABCDEF", months))
